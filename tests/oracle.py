@@ -1,0 +1,52 @@
+"""Compare a Spark result with an independent DuckDB statement of it."""
+
+from __future__ import annotations
+
+import math
+
+import duckdb
+
+TABLES = ("crime_reports", "report_lines", "offense_codes")
+
+
+def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 9)
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows_of(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in row) for row in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
+    got_cols = spark_df.columns
+    got = [tuple(r) for r in spark_df.collect()]
+    want_cols, want = duckdb_result(sql, data_dir)
+    assert got_cols == want_cols, (got_cols, want_cols)
+    g, w = rows_of(got), rows_of(want)
+    assert len(g) == len(w), (len(g), len(w))
+    for a, b in zip(g, w):
+        assert a == b, (a, b)
