@@ -39,19 +39,26 @@ _RAW_FEATURES = [
 MODEL_ROW_COLUMNS = ["id", *FEATURES, LABEL]
 
 
-def report_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report rows with the 13 features derived (time fields NULL if unparseable)."""
-    rows = with_occurrence(report_rows(spark, data_dir, ["date", *_RAW_FEATURES, LABEL]))
-    return rows.withColumn("arrest", F.col("arrest").cast("string")).withColumn(
+def derive_features(rows: DataFrame) -> DataFrame:
+    """Add the 13 features to incident rows (time fields NULL if unparseable)."""
+    return with_occurrence(rows).withColumn("arrest", F.col("arrest").cast("string")).withColumn(
         "domestic", F.col("domestic").cast("string")
     )
 
 
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Rows with a parsed time and every feature and the label present."""
+    return rows.where(F.col("occurred_at").isNotNull() & all_present(*FEATURES, LABEL))
+
+
+def report_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows with the 13 features derived (time fields NULL if unparseable)."""
+    return derive_features(report_rows(spark, data_dir, ["date", *_RAW_FEATURES, LABEL]))
+
+
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier population: complete report rows, features typed."""
-    rows = report_features(spark, data_dir)
-    complete = F.col("occurred_at").isNotNull() & all_present(*FEATURES, LABEL)
-    return rows.where(complete).select(*MODEL_ROW_COLUMNS)
+    return complete_rows(report_features(spark, data_dir)).select(*MODEL_ROW_COLUMNS)
 
 
 def with_split(rows: DataFrame, seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.counts import count_by, with_share
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, report_rows, with_occurrence
+from blotter.sources import store
 
 _WITH = "WITH " + CURRENT_INCIDENTS_DUCKDB + "\n"
 
@@ -414,3 +415,96 @@ spine AS (SELECT CAST(unnest(generate_series(min(month_start), max(month_start),
 SELECT spine.month_start, coalesce(n, 0)::BIGINT AS incidents, coalesce(a, 0)::BIGINT AS arrests
 FROM spine LEFT JOIN c USING (month_start)
 """
+
+
+# ----------------------------------------------------- the reporting job
+# The eight reports of the reporting job, in chart order, with whether each
+# is sorted by count (largest first) rather than by its time key.
+DESCRIPTIVE_REPORTS = {
+    "type": True,
+    "year_arrest": False,
+    "hour": False,
+    "location": True,
+    "street_residence_hour": False,
+    "day_of_week": False,
+    "month_of_year": False,
+    "day_of_month": False,
+}
+
+
+def descriptive_report_counts(rows: DataFrame) -> DataFrame:
+    """All eight reports as (report, key1, key2, incidents) in one aggregation.
+
+    Each report row is expanded into its eight (report, key1, key2) keys and
+    counted once; the partial aggregation collapses the expansion before the
+    shuffle, so the input is read and shuffled once for all eight reports.
+    """
+    hour = F.col("hour").cast("string")
+    sr = F.col("location_description").isin(STREET, RESIDENCE)
+    keys = [
+        ("type", F.col("primary_type"), F.lit(None)),
+        ("year_arrest", year_label_col(), F.col("arrest").cast("string")),
+        ("hour", hour, F.lit(None)),
+        ("location", F.col("location_description"), F.lit(None)),
+        ("street_residence_hour", F.when(sr, F.col("location_description")), hour),
+        ("day_of_week", F.col("day_of_week").cast("string"), F.lit(None)),
+        ("month_of_year", F.col("month_of_year").cast("string"), F.lit(None)),
+        ("day_of_month", F.col("day_of_month").cast("string"), F.lit(None)),
+    ]
+    expanded = rows.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("report"),
+                        k1.cast("string").alias("key1"),
+                        k2.cast("string").alias("key2"),
+                        (sr if name == "street_residence_hour" else F.lit(True)).alias("keep"),
+                    )
+                    for name, k1, k2 in keys
+                ]
+            )
+        ).alias("_k")
+    ).select("_k.*")
+    return count_by(expanded.where("keep"), ["report", "key1", "key2"])
+
+
+def year_label_col():
+    return F.lpad(F.year("occurred_at").cast("string"), 4, "0")
+
+
+def descriptive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting job: eight count reports, each written as its own table.
+
+    The combined result is written once, partitioned by report, each report
+    sorted as its chart needs (counts descending, or by time key ascending);
+    every ``report=...`` folder is one report's table.
+    """
+    rows = _timed_report_rows(spark, data_dir, "primary_type", "arrest")
+    counts = descriptive_report_counts(rows)
+    by_count = F.col("report").isin([r for r, c in DESCRIPTIVE_REPORTS.items() if c])
+    numeric_key = F.col("key1").try_cast("int")
+    sort_key = F.when(by_count, -F.col("incidents")).otherwise(F.lit(0))
+    ordered = counts.repartition("report").sortWithinPartitions(
+        "report", sort_key, F.when(by_count, F.col("key1")), numeric_key.asc_nulls_first(),
+        "key1", F.col("key2").try_cast("int").asc_nulls_first(), "key2",
+    )
+    table = store.table_dir(spark, "descriptive_reports", source=data_dir)
+    path = store.write_run(ordered, table, store.new_run_id(), partition_by=["report"])
+    stored = spark.read.parquet(path)
+    return stored.select("report", "key1", "key2", "incidents")
+
+
+DESCRIPTIVE_REPORTS_SQL = _WITH + """
+, t AS (SELECT *, hour(occurred_at)::VARCHAR AS h FROM report_rows)
+SELECT 'type' AS report, primary_type AS key1, NULL::VARCHAR AS key2, count(*)::BIGINT AS incidents
+FROM t GROUP BY ALL
+UNION ALL SELECT 'year_arrest', strftime(occurred_at, '%Y'), CAST(arrest AS VARCHAR), count(*) FROM t GROUP BY ALL
+UNION ALL SELECT 'hour', h, NULL, count(*) FROM t GROUP BY ALL
+UNION ALL SELECT 'location', location_description, NULL, count(*) FROM t GROUP BY ALL
+UNION ALL SELECT 'street_residence_hour', location_description, h, count(*) FROM t
+          WHERE location_description IN ('STREET', 'RESIDENCE') GROUP BY ALL
+UNION ALL SELECT 'day_of_week', (dayofweek(occurred_at) + 1)::VARCHAR, NULL, count(*) FROM t GROUP BY ALL
+UNION ALL SELECT 'month_of_year', month(occurred_at)::VARCHAR, NULL, count(*) FROM t GROUP BY ALL
+UNION ALL SELECT 'day_of_month', day(occurred_at)::VARCHAR, NULL, count(*) FROM t GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 Outputs go under one shared root: the session setting ``blotter.output.dir``
 when set, else ``<spark.checkpoint.dir>/blotter``, the folder the cluster
-names for durable intermediate data.  Writers never delete: every run writes
+names for durable intermediate data, else ``<spark.sql.warehouse.dir>/blotter``.  Writers never delete: every run writes
 a new folder ``<table>/run_id=<id>`` (ids sort by time), and readers take
 the newest run or the whole history.  State that must survive reruns (files
 already ingested, a stored current-incident table, stream checkpoints) is
@@ -26,11 +26,14 @@ def output_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
+    if checkpoint:
+        return checkpoint.rstrip("/") + "/blotter"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
         raise RuntimeError(
             f"No output folder: set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir to a shared folder"
         )
-    return checkpoint.rstrip("/") + "/blotter"
+    return warehouse.rstrip("/") + "/blotter"
 
 
 def source_key(path: str) -> str:
