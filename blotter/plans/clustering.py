@@ -234,7 +234,8 @@ def cluster_type_mix(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
     """k-means over all report rows; incident types counted and shared per cluster."""
     rows = with_point_vector(report_rows(spark, data_dir, ["primary_type"])).select(
         "id", "primary_type", "features"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = FittedClustering.fit(KMEANS, k, CLUSTER_SEED, rows)
         counts = count_by(fitted.assign(rows), ["cluster", "primary_type"])
@@ -249,7 +250,8 @@ def silhouette_fixed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette per police district, districts as fixed clusters."""
     pts = geo_rows(spark, data_dir, ["district"]).where(F.col("district").isNotNull()).select(
         "district", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scored = point_silhouettes(pts, "district")
         out = scored.groupBy("district").agg(

@@ -8,10 +8,12 @@ Columns are matched by header name, never by position.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.operators.partitioning import spread
 from blotter.sources import store
 from blotter.sources.landed_csv import field, normalize_name, records
 from blotter.sources.tables import CRIME_REPORTS_SCHEMA, report_lines
@@ -46,7 +48,7 @@ FROM f GROUP BY field
 
 def csv_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 extract columns of every record line, as text."""
-    recs = records(report_lines(spark, data_dir)).where(F.col("kind") == "record")
+    recs = records(spread(report_lines(spark, data_dir))).where(F.col("kind") == "record")
     return recs.select("file_name", "line_no", *[field(c).alias(c) for c in EXTRACT_COLUMNS])
 
 
@@ -83,9 +85,13 @@ def type_records(recs: DataFrame) -> DataFrame:
 INGEST_COLUMNS = ["file_name", "line_no", *[f.name for f in CRIME_REPORTS_SCHEMA.fields]]
 
 
-def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed incident rows, quarantined lines with reason) of landed lines."""
-    recs = records(lines)
+def ingest_records(recs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed incident rows, quarantined lines with reason) of parsed lines.
+
+    ``recs`` should be persisted: the typed columns and the quarantine both
+    read its parsed fields, and the optimizer would otherwise inline the
+    line parse into every field reference of the pushed-down filters.
+    """
     typed = type_records(recs.where(F.col("kind") == "record"))
     good = typed.where(F.size("bad_columns") == 0).select(*INGEST_COLUMNS)
     bad_values = typed.where(F.size("bad_columns") > 0).select(
@@ -109,19 +115,19 @@ def incident_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = store.table_dir(spark, "landed_incidents", source=data_dir)
     committed = store.list_runs(spark, f"{table}/files")
-    lines = report_lines(spark, data_dir)
+    lines = spread(report_lines(spark, data_dir))
     if committed:
         done = spark.read.parquet(f"{table}/files").where(F.col("run_id").isin(committed))
         lines = lines.join(done.select("file_name"), "file_name", "left_anti")
-    lines = lines.persist()
+    recs = records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run = store.new_run_id()
-        good, quarantine = ingest_lines(lines)
+        good, quarantine = ingest_records(recs, lines)
         store.write_run(good, f"{table}/incidents", run)
         store.write_run(quarantine, f"{table}/quarantine", run)
-        store.write_run(lines.select("file_name").distinct(), f"{table}/files", run)
+        store.write_run(recs.select("file_name").distinct(), f"{table}/files", run)
     finally:
-        lines.unpersist()
+        recs.unpersist()
     committed = store.list_runs(spark, f"{table}/files")
     incident_schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
