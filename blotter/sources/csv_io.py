@@ -23,10 +23,17 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Written: NULL as an empty field, an empty text as "".  Read: the parser
+# hands an unquoted empty field over as the null marker and a quoted one as
+# the empty value, so the marker must be a text no value holds (a single NUL
+# character) for the two to stay apart.
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a CSV folder with a header row and no index column."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -38,7 +45,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     loading values into the wrong columns.
     """
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
