@@ -61,7 +61,6 @@ class CurrentIncidentTable:
         self.key = key
         self.version = version
         self.buckets = buckets
-        self._schema = None
 
     def _paths(self, only: Iterable[int] | None = None) -> list[str]:
         latest = _latest_run_per_bucket(self.spark, self.path)
@@ -111,7 +110,11 @@ class CurrentIncidentTable:
                 merged = latest_versions(both, [*self.columns, "bucket"], self.key, self.version)
             run = store.new_run_id()
             path = f"{self.path}/run_id={run}"
-            merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+            # Rebalance keeps each bucket's rows together where it can and lets
+            # adaptive execution split a large bucket over several tasks.
+            merged.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy(
+                "bucket"
+            ).parquet(path)
             return touched, run
         finally:
             incoming.unpersist()
@@ -142,7 +145,7 @@ class BucketedCounts:
         markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
         out = counts.unionByName(markers, allowMissingColumns=True)
         run = store.new_run_id()
-        out.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
+        out.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
             f"{self.path}/run_id={run}"
         )
 

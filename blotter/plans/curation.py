@@ -286,9 +286,11 @@ def curated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = store.new_run_id()
     table = store.table_dir(spark, "curated_incidents", source=data_dir)
+    # Rebalancing by year before the partitioned write gives files of a
+    # reasonable size: few files per year, and a large year split over tasks.
     curated = curate(current_incidents(spark, data_dir)).withColumn(
         "occurrence_year", F.year("occurred_at")
-    )
+    ).hint("rebalance", "occurrence_year")
     path = store.write_run(curated, f"{table}/incidents", run, partition_by=["occurrence_year"])
     bad = crime_reports(spark, data_dir).where(parse_export_time("date").isNull())
     store.write_run(bad, f"{table}/quarantine", run)
