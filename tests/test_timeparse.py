@@ -67,7 +67,7 @@ def test_day_number_before_origin(spark):
 def test_wall_clock_ignores_session_zone(spark):
     """02:30 on a daylight-saving changeover day stays 02:30, epoch stays UTC."""
     old = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = spark.createDataFrame([("04/01/2001 02:30:00 AM",)], "s string")
         row = df.select(parse_export_time("s").alias("t")).select(
