@@ -131,6 +131,22 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATE_ARRIVAL_REPORT_SQL = """
+WITH p AS (SELECT id, updated_on, """ + EXPORT_TIME_DUCKDB.format(c="updated_on") + """ AS seen,
+                  """ + EXPORT_TIME_DUCKDB.format(c="date") + """ AS occurred
+           FROM crime_reports),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY id ORDER BY (seen IS NOT NULL), seen, updated_on) AS r FROM p) WHERE r = 1),
+d AS (SELECT occurred, date_diff('day', CAST(occurred AS DATE), CAST(seen AS DATE)) AS delay
+      FROM f WHERE seen IS NOT NULL AND occurred IS NOT NULL)
+SELECT year(occurred)::INTEGER AS year, count(*)::BIGINT AS incidents,
+       count(*) FILTER (WHERE delay > 30)::BIGINT AS late_30,
+       count(*) FILTER (WHERE delay > 365)::BIGINT AS late_365,
+       max(delay)::INTEGER AS max_delay_days
+FROM d GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------- offence codes
 def offense_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offence codes of current incidents missing from the lookup.
@@ -299,3 +315,26 @@ def curated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(path)
     return stored.select(*CURATED_COLUMNS)
 
+
+
+CURATED_INCIDENTS_SQL = _WITH + """
+, t AS (SELECT *, """ + EXPORT_TIME_DUCKDB.format(c="date") + """ AS occurred_at,
+               """ + EXPORT_TIME_DUCKDB.format(c="updated_on") + """ AS updated_at
+        FROM current_incidents)
+SELECT id, case_number, occurred_at, updated_at,
+       CAST(date_trunc('year', occurred_at) AS DATE) AS year_start,
+       hour(occurred_at)::INTEGER AS hour, (dayofweek(occurred_at) + 1)::INTEGER AS day_of_week,
+       month(occurred_at)::INTEGER AS month_of_year, day(occurred_at)::INTEGER AS day_of_month,
+       date_diff('day', DATE '2001-01-01', CAST(occurred_at AS DATE))::INTEGER AS day_number,
+       iucr, primary_type, fbi_code, location_description, arrest, domestic, beat, district, ward,
+       community_area, x_coordinate, y_coordinate, latitude, longitude,
+       coalesce(latitude IS NOT NULL AND longitude IS NOT NULL
+                AND x_coordinate IS NOT NULL AND NOT isnan(x_coordinate) AND x_coordinate <> 0
+                AND y_coordinate IS NOT NULL AND NOT isnan(y_coordinate) AND y_coordinate <> 0, false)
+         AS in_geo,
+       coalesce(latitude IS NOT NULL AND longitude IS NOT NULL
+                AND x_coordinate IS NOT NULL AND NOT isnan(x_coordinate) AND x_coordinate <> 0
+                AND y_coordinate IS NOT NULL AND NOT isnan(y_coordinate) AND y_coordinate <> 0
+                AND location_description IS NOT NULL, false) AS in_report
+FROM t
+"""

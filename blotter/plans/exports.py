@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.sampling import exact_sample
-from blotter.plans.base import current_incidents
+from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, current_incidents
 from blotter.sources import store
 from blotter.sources.csv_io import read_csv, write_csv
 from blotter.sources.tables import CRIME_REPORTS_SCHEMA
@@ -28,6 +28,10 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, CRIME_REPORTS_SCHEMA)
 
 
+# Read back, the rows equal the current incidents exactly.
+CSV_ROUND_TRIP_SQL = "WITH " + CURRENT_INCIDENTS_DUCKDB + "\nSELECT * FROM current_incidents"
+
+
 def exact_row_sample(
     spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
