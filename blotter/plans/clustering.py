@@ -31,6 +31,7 @@ from blotter.operators.counts import count_by
 from blotter.operators.sampling import sample_per_group, split_label
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, geo_rows, report_rows
 from blotter.sources import store
+from blotter.sources.tables import table_path
 
 _WITH = "WITH " + CURRENT_INCIDENTS_DUCKDB + "\n"
 
@@ -157,14 +158,22 @@ def _plot_points(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _selection_table(spark: SparkSession, data_dir: str) -> str:
+    # The settings are part of the folder name, so outputs of other settings
+    # are never mistaken for these.
+    settings = f"k{K_RANGE.start}-{K_RANGE.stop - 1}_seed{CLUSTER_SEED}_plot{PLOT_POINTS}"
+    return f"{store.table_dir(spark, 'spatial_clusters', source=data_dir)}/{settings}"
+
+
 def spatial_cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering job: sweep k, score, choose, and write the chosen models' outputs.
 
     Writes, per chosen model, its centres, its test rows per cluster and up
     to 200 test points per cluster for plotting; returns the eight scores.
+    The scores are written last and mark the run complete.
     """
     run = store.new_run_id()
-    table = store.table_dir(spark, "spatial_clusters", source=data_dir)
+    table = _selection_table(spark, data_dir)
     with SplitPoints(spark, data_dir) as split:
         sweep = run_sweep(split)
         assigned = _chosen_assignments(split, sweep)
@@ -175,20 +184,32 @@ def spatial_cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def selection_output(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
+    """One output of the newest clustering job run on the current input.
+
+    The reports on the chosen models read what the clustering job wrote; the
+    job runs first only when no complete run is newer than the input files.
+    """
+    table = _selection_table(spark, data_dir)
+    source = table_path(data_dir, "crime_reports")
+    run = store.fresh_run(spark, f"{table}/scores", source)
+    if run is None:
+        spatial_cluster_selection(spark, data_dir)
+        run = store.list_runs(spark, f"{table}/scores")[-1]
+    return spark.read.parquet(f"{table}/{part}/run_id={run}")
+
+
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k with the best held-out silhouette for each algorithm."""
-    with SplitPoints(spark, data_dir) as split:
-        sweep = run_sweep(split)
-    scores = {(a, k): s for a, k, s in sweep.scores}
-    rows = [(a, sweep.chosen_k(a), scores[(a, sweep.chosen_k(a))]) for a in ALGORITHMS]
-    return spark.createDataFrame(rows, "algorithm string, best_k int, silhouette double")
+    scores = selection_output(spark, data_dir, "scores")
+    return scores.where("chosen").select(
+        "algorithm", F.col("k").alias("best_k"), "silhouette"
+    )
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres of the chosen k-means and bisecting k-means models."""
-    with SplitPoints(spark, data_dir) as split:
-        sweep = run_sweep(split)
-    return _centers_frame(spark, sweep)
+    return selection_output(spark, data_dir, "centers").select("algorithm", "cluster", "x", "y")
 
 
 def _materialize(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
@@ -198,19 +219,15 @@ def _materialize(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out incidents per cluster of each chosen model."""
-    with SplitPoints(spark, data_dir) as split:
-        sweep = run_sweep(split)
-        out = _materialize(spark, data_dir, _sizes(_chosen_assignments(split, sweep)), "cluster_sizes")
-    return out.orderBy("algorithm", "cluster")
+    sizes = selection_output(spark, data_dir, "sizes")
+    return sizes.select("algorithm", "cluster", "test_rows").orderBy("algorithm", "cluster")
 
 
 def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 200 held-out points per cluster of each chosen model, for plots."""
-    with SplitPoints(spark, data_dir) as split:
-        sweep = run_sweep(split)
-        return _materialize(
-            spark, data_dir, _plot_points(_chosen_assignments(split, sweep)), "cluster_plot_points"
-        )
+    return selection_output(spark, data_dir, "plot_points").select(
+        "algorithm", "cluster", "id", "x", "y"
+    )
 
 
 def _single_model(spark: SparkSession, data_dir: str, algorithm: str, k: int) -> DataFrame:
