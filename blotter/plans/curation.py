@@ -338,3 +338,71 @@ SELECT id, case_number, occurred_at, updated_at,
                 AND location_description IS NOT NULL, false) AS in_report
 FROM t
 """
+
+
+# ------------------------------------------------------------- revisions
+# Columns whose revisions between an incident's first and current version
+# are counted.
+REVISED_COLUMNS = [
+    "date", "primary_type", "iucr", "description", "location_description", "arrest",
+    "domestic", "beat", "district", "ward", "community_area", "fbi_code",
+    "x_coordinate", "y_coordinate", "latitude", "longitude",
+]
+
+
+def version_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a later version revises each column of an incident.
+
+    Per incident with two or more distinct versions, its first and current
+    versions are compared column by column (NULL equals NULL, NaN equals
+    NaN).  One row per column: versioned_incidents, changed_incidents and
+    their ratio.  One shuffle by id picks both versions.
+    """
+    raw = crime_reports(spark, data_dir).withColumn("_at", parse_export_time("updated_on"))
+    order = version_order("updated_on", F.col("_at"))
+    payload = F.struct(*[F.col(c) for c in REVISED_COLUMNS])
+    per_id = raw.groupBy("id").agg(
+        F.min_by(payload, order).alias("_first"),
+        F.max_by(payload, order).alias("_current"),
+        F.count_distinct("updated_on").alias("_versions"),
+    ).where(F.col("_versions") > 1)
+    changes = per_id.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        (~F.col(f"_first.{c}").eqNullSafe(F.col(f"_current.{c}"))).alias("changed"),
+                    )
+                    for c in REVISED_COLUMNS
+                ]
+            )
+        ).alias("_c")
+    ).select("_c.*")
+    return changes.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("versioned_incidents"),
+        F.count_if("changed").alias("changed_incidents"),
+        (F.count_if("changed") / F.count(F.lit(1))).alias("changed_share"),
+    )
+
+
+VERSION_CHANGE_REPORT_SQL = """
+WITH p AS (SELECT *, """ + EXPORT_TIME_DUCKDB.format(c="updated_on") + """ AS seen FROM crime_reports),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY (seen IS NOT NULL), seen, updated_on) AS up,
+             row_number() OVER (PARTITION BY id ORDER BY (seen IS NOT NULL) DESC, seen DESC NULLS LAST,
+                                updated_on DESC) AS down,
+             count(DISTINCT updated_on) OVER (PARTITION BY id) AS versions
+      FROM p),
+f AS (SELECT * FROM r WHERE up = 1 AND versions > 1),
+c AS (SELECT * FROM r WHERE down = 1 AND versions > 1),
+pairs AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT '{c}' AS column_name, f.{c} IS DISTINCT FROM c.{c} AS changed FROM f JOIN c USING (id)"
+    for c in REVISED_COLUMNS
+) + """
+)
+SELECT column_name, count(*)::BIGINT AS versioned_incidents,
+       count(*) FILTER (WHERE changed)::BIGINT AS changed_incidents,
+       (count(*) FILTER (WHERE changed)) / count(*) AS changed_share
+FROM pairs GROUP BY column_name
+"""

@@ -335,6 +335,31 @@ SELECT primary_type, rank::INTEGER AS rank, location_description, incidents FROM
 """
 
 
+def arrest_rate_by_district_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest share per police district and year of occurrence.
+
+    Report rows whose date parses; a NULL district is its own row; the rate
+    is over rows with a known arrest flag, NULL when there are none.
+    """
+    rows = _timed_report_rows(spark, data_dir, "district", "arrest").where(
+        F.col("occurred_at").isNotNull()
+    )
+    return rows.groupBy("district", F.year("occurred_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(F.col("arrest")).alias("arrests"),
+        (F.count_if(F.col("arrest")) / F.count("arrest")).alias("arrest_rate"),
+    )
+
+
+ARREST_RATE_BY_DISTRICT_YEAR_SQL = _WITH + """
+SELECT district, year(occurred_at)::INTEGER AS year, count(*)::BIGINT AS incidents,
+       count(*) FILTER (WHERE arrest)::BIGINT AS arrests,
+       CASE WHEN count(arrest) > 0
+            THEN (count(*) FILTER (WHERE arrest)) / count(arrest) END AS arrest_rate
+FROM report_rows WHERE occurred_at IS NOT NULL GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- trends
 def yearly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per (year, type) with the change from the previous year."""
