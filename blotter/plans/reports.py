@@ -267,7 +267,7 @@ def arrest_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("primary_type").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if(F.col("arrest")).alias("arrests"),
-        (F.count_if(F.col("arrest")) / F.count("arrest")).alias("arrest_rate"),
+        F.try_divide(F.count_if(F.col("arrest")), F.count("arrest")).alias("arrest_rate"),
     )
 
 
@@ -347,7 +347,7 @@ def arrest_rate_by_district_year(spark: SparkSession, data_dir: str) -> DataFram
     return rows.groupBy("district", F.year("occurred_at").alias("year")).agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if(F.col("arrest")).alias("arrests"),
-        (F.count_if(F.col("arrest")) / F.count("arrest")).alias("arrest_rate"),
+        F.try_divide(F.count_if(F.col("arrest")), F.count("arrest")).alias("arrest_rate"),
     )
 
 
