@@ -271,8 +271,11 @@ def silhouette_fixed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scored = point_silhouettes(pts, "district")
+        # Rounded to 12 decimals, so the result does not depend on the order
+        # in which partitions are summed.
         out = scored.groupBy("district").agg(
-            F.count(F.lit(1)).alias("points"), F.avg("silhouette").alias("mean_silhouette")
+            F.count(F.lit(1)).alias("points"),
+            F.round(F.avg("silhouette"), 12).alias("mean_silhouette"),
         )
         return _materialize(spark, data_dir, out, "district_silhouette")
     finally:
@@ -298,5 +301,6 @@ s AS (SELECT own AS district,
                   WHEN n_own <= 1 THEN 0.0
                   ELSE (b - tot_own / (n_own - 1)) / greatest(b, tot_own / (n_own - 1)) END AS s
       FROM per)
-SELECT district, count(*)::BIGINT AS points, avg(s) AS mean_silhouette FROM s GROUP BY district
+SELECT district, count(*)::BIGINT AS points, round(avg(s), 12) AS mean_silhouette
+FROM s GROUP BY district
 """
