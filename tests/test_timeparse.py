@@ -77,3 +77,18 @@ def test_wall_clock_ignores_session_zone(spark):
         assert row["e"] == float(dt.datetime(2001, 4, 1, 2, 30, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_formatted_times_parse_back(spark):
+    """Any wall-clock time written in the export layout parses to itself."""
+    import random
+
+    rnd = random.Random(11)
+    start = dt.datetime(1900, 1, 1)
+    times = [start + dt.timedelta(seconds=rnd.randrange(0, 200 * 365 * 86400)) for _ in range(2000)]
+    times += [dt.datetime(2004, 2, 29, 0, 0, 0), dt.datetime(2004, 2, 29, 12, 0, 0),
+              dt.datetime(2019, 12, 31, 23, 59, 59), dt.datetime(2001, 1, 1, 0, 0, 0)]
+    rows = [(t.strftime("%m/%d/%Y %I:%M:%S %p"), t) for t in times]
+    df = spark.createDataFrame(rows, "s string, t timestamp_ntz")
+    bad = df.where(~parse_export_time("s").eqNullSafe(F.col("t")))
+    assert bad.count() == 0
