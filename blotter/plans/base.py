@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.populations import GEO_COLUMNS, REPORT_COLUMNS, in_geo, in_report
 from blotter.functions.timeparse import calendar_columns, parse_export_time

@@ -212,11 +212,6 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection_output(spark, data_dir, "centers").select("algorithm", "cluster", "x", "y")
 
 
-def _materialize(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
-    path = store.write_run(df, store.table_dir(spark, name, source=data_dir), store.new_run_id())
-    return spark.read.parquet(path)
-
-
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out incidents per cluster of each chosen model."""
     sizes = selection_output(spark, data_dir, "sizes")
@@ -234,7 +229,7 @@ def _single_model(spark: SparkSession, data_dir: str, algorithm: str, k: int) ->
     with SplitPoints(spark, data_dir) as split:
         fitted = FittedClustering.fit(algorithm, k, CLUSTER_SEED, split.train)
         out = fitted.assign(split.test).select("id", "cluster", "center_x", "center_y")
-        return _materialize(spark, data_dir, out, f"{algorithm}_assignments")
+        return store.materialize(spark, out, f"{algorithm}_assignments", data_dir)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -258,7 +253,7 @@ def cluster_type_mix(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
         counts = count_by(fitted.assign(rows), ["cluster", "primary_type"])
         per_cluster = Window.partitionBy("cluster")
         mix = counts.withColumn("share", F.col("incidents") / F.sum("incidents").over(per_cluster))
-        return _materialize(spark, data_dir, mix, "cluster_type_mix")
+        return store.materialize(spark, mix, "cluster_type_mix", data_dir)
     finally:
         rows.unpersist()
 
@@ -277,7 +272,7 @@ def silhouette_fixed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("points"),
             F.round(F.avg("silhouette"), 12).alias("mean_silhouette"),
         )
-        return _materialize(spark, data_dir, out, "district_silhouette")
+        return store.materialize(spark, out, "district_silhouette", data_dir)
     finally:
         pts.unpersist()
 

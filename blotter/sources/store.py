@@ -62,6 +62,16 @@ def write_run(df: DataFrame, table: str, run_id: str, fmt: str = "parquet", **op
     return path
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str, source: str) -> DataFrame:
+    """Write ``df`` as a new run of table ``name`` for ``source``; return it read back.
+
+    Reading back what was written cuts the lineage, so the result no longer
+    depends on data persisted for the job that made it.
+    """
+    path = write_run(df, table_dir(spark, name, source=source), new_run_id())
+    return spark.read.parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
