@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.counts import count_by, with_share
-from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, report_rows, with_occurrence
+from blotter.plans.base import (
+    CURRENT_INCIDENTS_DUCKDB,
+    EXPORT_TIME_DUCKDB,
+    geo_rows,
+    report_rows,
+    with_occurrence,
+)
 from blotter.sources import store
 
 _WITH = "WITH " + CURRENT_INCIDENTS_DUCKDB + "\n"
@@ -360,6 +366,59 @@ FROM report_rows WHERE occurred_at IS NOT NULL GROUP BY ALL
 """
 
 
+def domestic_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of domestic incidents per kind of place, largest places first."""
+    rows = report_rows(spark, data_dir, ["domestic"])
+    return (
+        rows.groupBy("location_description")
+        .agg(
+            F.count(F.lit(1)).alias("incidents"),
+            F.count_if(F.col("domestic")).alias("domestic"),
+            F.try_divide(F.count_if(F.col("domestic")), F.count("domestic")).alias("domestic_share"),
+        )
+        .orderBy(F.desc("incidents"), "location_description")
+    )
+
+
+DOMESTIC_SHARE_BY_PLACE_SQL = _WITH + """
+SELECT location_description, count(*)::BIGINT AS incidents,
+       count(*) FILTER (WHERE domestic)::BIGINT AS domestic,
+       CASE WHEN count(domestic) > 0
+            THEN (count(*) FILTER (WHERE domestic)) / count(domestic) END AS domestic_share
+FROM report_rows GROUP BY ALL
+"""
+
+# Side of a grid cell, in the planar coordinates' feet.
+GRID_CELL_FEET = 1000
+
+
+def grid_cell_counts(spark: SparkSession, data_dir: str, cell: int = GRID_CELL_FEET) -> DataFrame:
+    """Incidents per square grid cell of the planar coordinates and year.
+
+    Geo rows of current incidents; a cell is named by its south-west corner
+    (coordinates rounded down to a multiple of ``cell`` feet); an
+    unparseable date gives a NULL year, its own group.
+    """
+    rows = with_occurrence(geo_rows(spark, data_dir, ["date"]))
+    return count_by(
+        rows.select(
+            (F.floor(F.col("x_coordinate") / cell) * cell).cast("long").alias("cell_x"),
+            (F.floor(F.col("y_coordinate") / cell) * cell).cast("long").alias("cell_y"),
+            F.year("occurred_at").alias("year"),
+        ),
+        ["cell_x", "cell_y", "year"],
+    )
+
+
+GRID_CELL_COUNTS_SQL = "WITH " + CURRENT_INCIDENTS_DUCKDB + """
+SELECT (floor(x_coordinate / 1000) * 1000)::BIGINT AS cell_x,
+       (floor(y_coordinate / 1000) * 1000)::BIGINT AS cell_y,
+       year(""" + EXPORT_TIME_DUCKDB.format(c="date") + """)::INTEGER AS year,
+       count(*)::BIGINT AS incidents
+FROM geo_rows GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- trends
 def yearly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per (year, type) with the change from the previous year."""
