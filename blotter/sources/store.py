@@ -19,6 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_SETTING = "blotter.output.dir"
+# Version of the stored layouts; state written by a layout that a later
+# release changes is then never read back by it.
+LAYOUT_VERSION = "layout=1"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -42,7 +45,7 @@ def source_key(path: str) -> str:
 
 
 def table_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
-    base = f"{output_root(spark)}/{name}"
+    base = f"{output_root(spark)}/{LAYOUT_VERSION}/{name}"
     return f"{base}/source={source_key(source)}" if source is not None else base
 
 
