@@ -178,3 +178,22 @@ def test_sample_per_cluster_caps(spark):
     sizes = {(r["algorithm"], r["cluster"]): r["test_rows"] for r in clustering.cluster_sizes(spark, SMALL).collect()}
     got = {(r["algorithm"], r["cluster"]): r["count"] for r in out.groupBy("algorithm", "cluster").count().collect()}
     assert got == {k: min(200, v) for k, v in sizes.items()}
+
+
+def test_descriptive_reports_written_sorted(spark):
+    from blotter.sources import store
+
+    combined = reports.descriptive_reports(spark, SMALL)
+    table = store.table_dir(spark, "descriptive_reports", source=SMALL)
+    run = store.list_runs(spark, table)[-1]
+    path = f"{table}/run_id={run}"
+    by_type = [tuple(r) for r in spark.read.parquet(f"{path}/report=type").select("key1", "incidents").collect()]
+    assert [(-n, k) for k, n in by_type] == sorted((-n, k) for k, n in by_type)
+    hours = [r["key1"] for r in spark.read.parquet(f"{path}/report=hour").select("key1").collect()]
+    assert hours == sorted(hours, key=lambda h: (h is not None, int(h) if h is not None else -1))
+    reports_found = {r["report"] for r in combined.select("report").distinct().collect()}
+    assert reports_found == set(reports.DESCRIPTIVE_REPORTS)
+    per_report = {r["report"]: r["n"] for r in combined.groupBy("report").agg(F.sum("incidents").alias("n")).collect()}
+    population = report_rows(spark, SMALL).count()
+    for name in ("type", "hour", "location", "day_of_week", "month_of_year", "day_of_month", "year_arrest"):
+        assert per_report[name] == population
