@@ -11,6 +11,7 @@ kept, so the chosen models are not refitted.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -41,6 +42,8 @@ CLUSTER_SEED = 216
 K_RANGE = range(4, 8)
 DEFAULT_K = 5
 ALGORITHMS = [KMEANS, BISECTING_KMEANS]
+# Fits of the sweep run at once.
+SWEEP_PARALLELISM = 4
 # Points kept per cluster for plotting, and the seed choosing them.
 PLOT_POINTS = 200
 PLOT_SEED = 2160
@@ -99,14 +102,28 @@ class Sweep:
         return self.chosen[algorithm].k
 
 
-def run_sweep(split: SplitPoints, seed: int = CLUSTER_SEED) -> Sweep:
-    """Fit every (algorithm, k) on train and score it on test."""
+def run_sweep(split: SplitPoints, seed: int = CLUSTER_SEED, parallelism: int = SWEEP_PARALLELISM) -> Sweep:
+    """Fit every (algorithm, k) on train and score it on test.
+
+    The fits are independent and seeded, so they run concurrently from a
+    small thread pool (as Spark ML's tuning does with ``parallelism``): each
+    fit is a chain of short jobs, and overlapping them keeps the cluster busy.
+    """
+    grid = [(algorithm, k) for algorithm in ALGORITHMS for k in K_RANGE]
+
+    def fit_and_score(cell: tuple[str, int]) -> tuple[FittedClustering, float | None]:
+        algorithm, k = cell
+        fitted = FittedClustering.fit(algorithm, k, seed, split.train)
+        return fitted, silhouette(fitted.assign(split.test))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fit_and_score, grid))
     sweep = Sweep()
     for algorithm in ALGORITHMS:
         best: tuple[float, FittedClustering] | None = None
-        for k in K_RANGE:
-            fitted = FittedClustering.fit(algorithm, k, seed, split.train)
-            score = silhouette(fitted.assign(split.test))
+        for (a, k), (fitted, score) in zip(grid, results):
+            if a != algorithm:
+                continue
             sweep.scores.append((algorithm, k, score))
             if score is not None and (best is None or score > best[0]):
                 best = (score, fitted)
