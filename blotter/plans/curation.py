@@ -360,12 +360,13 @@ def version_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = crime_reports(spark, data_dir).withColumn("_at", parse_export_time("updated_on"))
     order = version_order("updated_on", F.col("_at"))
-    payload = F.struct(*[F.col(c) for c in REVISED_COLUMNS])
+    payload = F.struct(F.col("updated_on"), *[F.col(c) for c in REVISED_COLUMNS])
+    # Distinct updated_on texts have distinct sort keys, so an incident has
+    # two or more versions exactly when its first and current ones differ.
     per_id = raw.groupBy("id").agg(
         F.min_by(payload, order).alias("_first"),
         F.max_by(payload, order).alias("_current"),
-        F.count_distinct("updated_on").alias("_versions"),
-    ).where(F.col("_versions") > 1)
+    ).where(F.col("_first.updated_on") != F.col("_current.updated_on"))
     changes = per_id.select(
         F.explode(
             F.array(
