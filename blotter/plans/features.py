@@ -9,6 +9,7 @@ partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +26,7 @@ from blotter.operators.features import (
 )
 from blotter.operators.sampling import split_label
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, report_rows, with_occurrence
+from blotter.sources import store
 
 _WITH = "WITH " + CURRENT_INCIDENTS_DUCKDB + "\n"
 
@@ -171,12 +173,20 @@ def label_indexer() -> StringIndexer:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model row's 13 feature indices as one vector, with its label index."""
-    rows = as_text(model_rows(spark, data_dir))
-    fitted = Pipeline(stages=[*index_pipeline().getStages(), label_indexer()]).fit(rows)
-    return fitted.transform(rows).select(
-        "id", vector_to_array("features").alias("features"), "label"
-    )
+    """Each model row's 13 feature indices as one vector, with its label index.
+
+    The model rows are persisted while the indexers fit (each fit is a pass
+    over them) and the vectors are written once before they are released.
+    """
+    rows = as_text(model_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = Pipeline(stages=[*index_pipeline().getStages(), label_indexer()]).fit(rows)
+        vectors = fitted.transform(rows).select(
+            "id", vector_to_array("features").alias("features"), "label"
+        )
+        return store.materialize(spark, vectors, "feature_vectors", data_dir)
+    finally:
+        rows.unpersist()
 
 
 _NAMES = ", ".join(f"'{f}'" for f in FEATURES)
