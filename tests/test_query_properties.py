@@ -197,3 +197,31 @@ def test_descriptive_reports_written_sorted(spark):
     population = report_rows(spark, SMALL).count()
     for name in ("type", "hour", "location", "day_of_week", "month_of_year", "day_of_month", "year_arrest"):
         assert per_report[name] == population
+
+
+def test_streamed_cluster_assignment(spark):
+    from blotter.functions.populations import in_geo
+    from blotter.sources.tables import crime_reports
+    from blotter.streaming import incidents as streams
+
+    out = streams.streaming_cluster_assignment(spark, SMALL)
+    assert out.count() == crime_reports(spark, SMALL).where(in_geo()).count()
+    centers = {r["cluster"]: (r["center_x"], r["center_y"])
+               for r in out.select("cluster", "center_x", "center_y").distinct().collect()}
+    for r in out.collect():
+        d = {c: (r["x_coordinate"] - x) ** 2 + (r["y_coordinate"] - y) ** 2 for c, (x, y) in centers.items()}
+        assert d[r["cluster"]] <= min(d.values()) + 1e-6
+
+
+def test_streamed_type_predictions(spark):
+    from blotter.functions.populations import in_report
+    from blotter.sources.tables import crime_reports
+    from blotter.streaming import incidents as streams
+
+    out = streams.streaming_type_predictions(spark, SMALL)
+    versions = features.complete_rows(features.derive_features(crime_reports(spark, SMALL).where(in_report())))
+    assert out.count() == versions.count()
+    train_types = {r["primary_type"] for r in features.with_split(features.model_rows(spark, SMALL))
+                   .where("split = 'train'").select("primary_type").distinct().collect()}
+    predicted = {r["predicted_type"] for r in out.select("predicted_type").distinct().collect()}
+    assert predicted <= train_types
