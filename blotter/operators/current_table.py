@@ -12,15 +12,11 @@ A batch version replaces the stored row when its ``updated_on`` is later
 removed.  Merging is idempotent: a batch already applied changes no bucket
 and writes nothing, so replaying a stream's batch after a failure cannot
 change the result.
-
-``BucketedCounts`` keeps a grouped count of the current rows per bucket and
-refreshes the buckets a batch touched, so counts follow later versions that
-move an incident between groups without recounting the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,46 +114,3 @@ class CurrentIncidentTable:
             return touched, run
         finally:
             incoming.unpersist()
-
-
-class BucketedCounts:
-    """Grouped counts of a ``CurrentIncidentTable``, kept per bucket."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 prepare: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.prepare = prepare
-
-    def refresh(self, table: CurrentIncidentTable, buckets: Sequence[int]) -> None:
-        """Recount the given buckets from the table's current rows."""
-        if not buckets:
-            return
-        rows = table.rows(buckets)
-        if rows is None:
-            return
-        counts = self.prepare(rows).groupBy("bucket", *self.keys).agg(
-            F.count(F.lit(1)).alias("incidents")
-        )
-        # A bucket left with no counted rows still needs a run that replaces its
-        # older counts, so every refreshed bucket writes a marker row.
-        markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
-        out = counts.unionByName(markers, allowMissingColumns=True)
-        run = store.new_run_id()
-        out.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
-            f"{self.path}/run_id={run}"
-        )
-
-    def result(self) -> DataFrame | None:
-        """Counts summed over buckets: (keys..., incidents), zero counts absent."""
-        latest = _latest_run_per_bucket(self.spark, self.path)
-        if not latest:
-            return None
-        paths = [f"{self.path}/run_id={r}/bucket={b}" for b, r in sorted(latest.items())]
-        parts = self.spark.read.option("basePath", self.path).parquet(*paths)
-        return (
-            parts.where(F.col("incidents").isNotNull())
-            .groupBy(*self.keys)
-            .agg(F.sum("incidents").cast("long").alias("incidents"))
-        )

@@ -11,9 +11,9 @@ cannot change the result.
 * ``incident_stream_ingest`` upserts each batch into the stored
   current-incident table.
 * ``streaming_type_counts`` and ``streaming_daily_counts`` keep counts of
-  the current incidents, refreshed per touched bucket, so a later version
-  that moves an incident between groups corrects the counts, and a report
-  years late updates the day it belongs to.
+  the current incidents from per-incident state in the state store, so a
+  later version that moves an incident between groups corrects the counts,
+  and a report years late updates the day it belongs to.
 * ``streaming_type_predictions`` and ``streaming_cluster_assignment`` score
   arriving versions with models fitted on the stored table.
 
@@ -23,15 +23,16 @@ has landed, in bounded micro-batches, and stop.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from blotter.functions.populations import REPORT_COLUMNS, in_geo, in_report
+from blotter.functions.populations import in_geo, in_report
 from blotter.functions.timeparse import parse_export_time
 from blotter.operators.clustering import KMEANS, FittedClustering
-from blotter.operators.current_table import BucketedCounts, CurrentIncidentTable
+from blotter.operators.current_table import CurrentIncidentTable
 from blotter.operators.features import LABEL
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, EXPORT_TIME_DUCKDB
 from blotter.plans.classifiers import SplitRows, fit_type_classifier
@@ -39,6 +40,7 @@ from blotter.plans.clustering import CLUSTER_SEED, DEFAULT_K, SplitPoints, with_
 from blotter.plans.features import as_text, complete_rows, derive_features
 from blotter.sources import store
 from blotter.sources.tables import CRIME_REPORTS_SCHEMA, INCIDENT_COLUMNS
+from blotter.streaming.version_state import count_deltas
 
 # File-name pattern of the export's files in the source folder, and the
 # number of files each micro-batch takes.
@@ -92,56 +94,76 @@ def incident_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- counted streams
+def _epoch_runs(spark: SparkSession, table: str) -> list[str]:
+    """One committed run per stream epoch (a replayed epoch may have written twice)."""
+    first: dict[str, str] = {}
+    for run in store.list_runs(spark, table):
+        first.setdefault(run.split("-")[0], run)
+    return sorted(first.values())
+
+
 def maintain_counts(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
-    columns: Sequence[str],
-    keys: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame],
+    groups: Mapping[str, Column],
+    member: Column,
 ) -> DataFrame:
-    """Counts of current incidents by ``keys``, kept up to date from the stream.
+    """Counts of current incidents by ``groups``, kept up to date from the stream.
 
-    After each batch the touched buckets are recounted and the updated totals
-    are emitted (appended with the batch number) to ``<state>/emitted``.
+    The stream's state store holds each incident's current version; every
+    micro-batch appends the count deltas it caused (once per epoch) and then
+    emits the updated totals, with the batch number, to ``<state>/emitted``.
+    Returns the totals: (groups..., incidents), groups as text, zero counts
+    absent.
     """
-    table = CurrentIncidentTable(spark, f"{state_dir}/table", columns)
-    counts = BucketedCounts(spark, f"{state_dir}/counts", keys, prepare)
+    names = list(groups)
+    deltas_dir = f"{state_dir}/deltas"
+    delta_schema = T.StructType(
+        [T.StructField(n, T.StringType()) for n in names]
+        + [T.StructField("delta", T.IntegerType()), T.StructField("run_id", T.StringType())]
+    )
+
+    def totals() -> DataFrame:
+        runs = _epoch_runs(spark, deltas_dir)
+        if not runs:
+            return spark.createDataFrame([], T.StructType(
+                [T.StructField(n, T.StringType()) for n in names]
+                + [T.StructField("incidents", T.LongType())]
+            ))
+        deltas = spark.read.schema(delta_schema).parquet(deltas_dir).where(F.col("run_id").isin(runs))
+        return (
+            deltas.groupBy(*names)
+            .agg(F.sum("delta").cast("long").alias("incidents"))
+            .where(F.col("incidents") > 0)
+        )
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        touched, _ = table.merge(batch)
-        counts.refresh(table, touched)
-        totals = counts.result()
-        if totals is not None:
-            totals.withColumn("batch", F.lit(epoch)).write.mode("append").parquet(
-                f"{state_dir}/emitted"
-            )
+        prefix = f"e{epoch:012d}"
+        if not any(r.startswith(prefix + "-") for r in store.list_runs(spark, deltas_dir)):
+            store.write_run(batch, deltas_dir, f"{prefix}-{store.new_run_id()}")
+        totals().withColumn("batch", F.lit(epoch)).write.mode("append").parquet(f"{state_dir}/emitted")
 
-    _run(version_stream(spark, source_dir), f"{state_dir}/checkpoint", apply)
-    result = counts.result()
-    if result is None:
-        return spark.createDataFrame([], ", ".join(f"{k} string" for k in keys) + ", incidents bigint")
-    return result
+    stream = count_deltas(version_stream(spark, source_dir), groups, member)
+    _run(stream, f"{state_dir}/checkpoint", apply)
+    return totals()
 
 
 def streaming_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report incidents per primary type, corrected as later versions arrive."""
     return maintain_counts(
         spark, data_dir, _state_dir(spark, "stream_type_counts", data_dir),
-        ["id", "updated_on", LABEL, *REPORT_COLUMNS], [LABEL],
-        lambda rows: rows.where(in_report()),
+        {LABEL: F.col(LABEL)}, in_report(),
     ).select(LABEL, "incidents")
 
 
 def streaming_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current incidents per day of occurrence; late reports update their day."""
+    day = F.to_date(parse_export_time("date"))
     return maintain_counts(
         spark, data_dir, _state_dir(spark, "stream_daily_counts", data_dir),
-        ["id", "updated_on", "date"], ["day"],
-        lambda rows: rows.withColumn("day", F.to_date(parse_export_time("date"))).where(
-            F.col("day").isNotNull()
-        ),
-    ).select("day", "incidents")
+        {"day": day}, day.isNotNull(),
+    ).select(F.col("day").cast("date").alias("day"), "incidents")
 
 
 # ------------------------------------------------------------ scored streams

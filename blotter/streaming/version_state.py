@@ -1,0 +1,96 @@
+"""Per-incident streaming state: count deltas as current versions change.
+
+Each incident id keeps, in Structured Streaming's state store, the sort key
+of its current version, whether that version belongs to the counted
+population, and its group (a type, a day).  When a later version arrives,
+the operator emits ``-1`` for the group the incident leaves and ``+1`` for
+the group it enters; older, repeated or equal versions emit nothing.  The
+counts are the sums of the deltas, so each micro-batch costs work in
+proportion to the batch, not to the table, and no late version is ever
+dropped (there is no watermark: the state of an id lives as long as the id).
+
+The version sort key is a text whose order is the version order:
+``1|yyyy-MM-dd HH:mm:ss|text`` for a parseable ``updated_on`` and
+``0||text`` otherwise, so a parseable time beats any unparseable one, later
+beats earlier, and ties go to the larger text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from blotter.functions.timeparse import parse_export_time
+
+
+def version_key(version: Column | str = "updated_on") -> Column:
+    """Text that sorts like the version order of ``updated_on``."""
+    text = F.col(version) if isinstance(version, str) else version
+    at = parse_export_time(text)
+    stamp = F.date_format(at, "yyyy-MM-dd HH:mm:ss")
+    return F.concat(
+        F.when(at.isNotNull(), F.concat(F.lit("1|"), stamp)).otherwise(F.lit("0|")),
+        F.lit("|"),
+        F.coalesce(text, F.lit("")),
+    )
+
+
+def _delta_function(groups: list[str]):
+    columns = [*groups, "delta"]
+
+    def deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best_key = None
+        best_pdf = None
+        best_i = 0
+        for pdf in batches:
+            for i, k in enumerate(pdf["_vkey"].tolist()):
+                if best_key is None or k > best_key:
+                    best_key, best_pdf, best_i = k, pdf, i
+        if best_pdf is None:
+            return
+        old = state.get if state.exists else None
+        if old is not None and best_key <= old[0]:
+            return
+        member = bool(best_pdf["_member"].iat[best_i])
+        values = tuple(best_pdf[g].iat[best_i] for g in groups)
+        rows = []
+        if old is not None and old[1]:
+            rows.append((*old[2:], -1))
+        if member:
+            rows.append((*values, 1))
+        state.update((best_key, member, *values))
+        if rows:
+            yield pd.DataFrame.from_records(rows, columns=columns)
+
+    return deltas
+
+
+def count_deltas(versions: DataFrame, groups: Mapping[str, Column], member: Column,
+                 key: str = "id", version: str = "updated_on") -> DataFrame:
+    """Stream of (groups..., delta) as incidents' current versions change.
+
+    ``groups`` maps each group column name to its expression (kept as text
+    in the state); ``member`` tells whether a version is counted.
+    """
+    names = list(groups)
+    keyed = versions.select(
+        F.col(key),
+        version_key(version).alias("_vkey"),
+        F.coalesce(member, F.lit(False)).alias("_member"),
+        *[expr.cast("string").alias(name) for name, expr in groups.items()],
+    )
+    output = T.StructType(
+        [T.StructField(n, T.StringType()) for n in names] + [T.StructField("delta", T.IntegerType())]
+    )
+    state = T.StructType(
+        [T.StructField("vkey", T.StringType()), T.StructField("member", T.BooleanType())]
+        + [T.StructField(n, T.StringType()) for n in names]
+    )
+    return keyed.groupBy(key).applyInPandasWithState(
+        _delta_function(names), output, state, "append", GroupStateTimeout.NoTimeout
+    )

@@ -74,8 +74,7 @@ def test_stream_ingest_resumes_and_counts_follow_versions(spark, scratch_dir):
     current = ingest_current_incidents(spark, landing, f"{scratch_dir}/ingest")
     assert sorted(current.select("id").toPandas()["id"]) == [1, 2, 3]
     counts = maintain_counts(
-        spark, landing, f"{scratch_dir}/counts",
-        INCIDENT_COLUMNS, ["primary_type"], lambda rows: rows.where(in_report()),
+        spark, landing, f"{scratch_dir}/counts", {"primary_type": F.col("primary_type")}, in_report()
     )
     assert {r["primary_type"]: r["incidents"] for r in counts.collect()} == {"THEFT": 1, "BATTERY": 1}
 
@@ -84,8 +83,7 @@ def test_stream_ingest_resumes_and_counts_follow_versions(spark, scratch_dir):
     current = ingest_current_incidents(spark, landing, f"{scratch_dir}/ingest")
     assert as_dict(current) == as_dict(latest_versions(frame(spark, FIRST + SECOND)))
     counts = maintain_counts(
-        spark, landing, f"{scratch_dir}/counts",
-        INCIDENT_COLUMNS, ["primary_type"], lambda rows: rows.where(in_report()),
+        spark, landing, f"{scratch_dir}/counts", {"primary_type": F.col("primary_type")}, in_report()
     )
     got = {r["primary_type"]: r["incidents"] for r in counts.collect()}
     assert got == {"ASSAULT": 1, "BATTERY": 1, "THEFT": 1}
