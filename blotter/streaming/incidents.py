@@ -94,12 +94,12 @@ def incident_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- counted streams
-def _epoch_runs(spark: SparkSession, table: str) -> list[str]:
-    """One committed run per stream epoch (a replayed epoch may have written twice)."""
-    first: dict[str, str] = {}
+def _epoch_runs(spark: SparkSession, table: str) -> dict[int, str]:
+    """Stream epoch -> its first committed run (a replayed epoch may write twice)."""
+    first: dict[int, str] = {}
     for run in store.list_runs(spark, table):
-        first.setdefault(run.split("-")[0], run)
-    return sorted(first.values())
+        first.setdefault(int(run.split("-")[0][1:]), run)
+    return first
 
 
 def maintain_counts(
@@ -111,42 +111,45 @@ def maintain_counts(
 ) -> DataFrame:
     """Counts of current incidents by ``groups``, kept up to date from the stream.
 
-    The stream's state store holds each incident's current version; every
-    micro-batch appends the count deltas it caused (once per epoch) and then
-    emits the updated totals, with the batch number, to ``<state>/emitted``.
-    Returns the totals: (groups..., incidents), groups as text, zero counts
-    absent.
+    The stream's state store holds each incident's current version and the
+    operator emits -1/+1 deltas as incidents change group.  After every
+    micro-batch the updated totals (previous totals plus the batch's deltas,
+    a table of one row per group) are written once for that epoch to
+    ``<state>/totals``; the newest totals are the result.  A batch's cost
+    follows its size and the number of groups, not the table.  Returns
+    (groups..., incidents), groups as text, zero counts absent.
     """
     names = list(groups)
-    deltas_dir = f"{state_dir}/deltas"
-    delta_schema = T.StructType(
+    totals_dir = f"{state_dir}/totals"
+    schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in names]
-        + [T.StructField("delta", T.IntegerType()), T.StructField("run_id", T.StringType())]
+        + [T.StructField("incidents", T.LongType()), T.StructField("run_id", T.StringType())]
     )
 
-    def totals() -> DataFrame:
-        runs = _epoch_runs(spark, deltas_dir)
-        if not runs:
-            return spark.createDataFrame([], T.StructType(
-                [T.StructField(n, T.StringType()) for n in names]
-                + [T.StructField("incidents", T.LongType())]
-            ))
-        deltas = spark.read.schema(delta_schema).parquet(deltas_dir).where(F.col("run_id").isin(runs))
-        return (
-            deltas.groupBy(*names)
-            .agg(F.sum("delta").cast("long").alias("incidents"))
-            .where(F.col("incidents") > 0)
-        )
+    def read_totals(run: str | None) -> DataFrame:
+        if run is None:
+            return spark.createDataFrame([], schema).drop("run_id")
+        return spark.read.schema(schema).parquet(f"{totals_dir}/run_id={run}").drop("run_id")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        prefix = f"e{epoch:012d}"
-        if not any(r.startswith(prefix + "-") for r in store.list_runs(spark, deltas_dir)):
-            store.write_run(batch, deltas_dir, f"{prefix}-{store.new_run_id()}")
-        totals().withColumn("batch", F.lit(epoch)).write.mode("append").parquet(f"{state_dir}/emitted")
+        done = _epoch_runs(spark, totals_dir)
+        if epoch in done:
+            return
+        earlier = [e for e in done if e < epoch]
+        previous = read_totals(done[max(earlier)] if earlier else None)
+        changes = batch.groupBy(*names).agg(F.sum("delta").cast("long").alias("incidents"))
+        updated = (
+            previous.unionByName(changes)
+            .groupBy(*names)
+            .agg(F.sum("incidents").cast("long").alias("incidents"))
+            .where(F.col("incidents") != 0)
+        )
+        store.write_run(updated.coalesce(1), totals_dir, f"e{epoch:012d}-{store.new_run_id()}")
 
     stream = count_deltas(version_stream(spark, source_dir), groups, member)
     _run(stream, f"{state_dir}/checkpoint", apply)
-    return totals()
+    done = _epoch_runs(spark, totals_dir)
+    return read_totals(done[max(done)] if done else None).where(F.col("incidents") > 0)
 
 
 def streaming_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,5 +87,5 @@ def test_stream_ingest_resumes_and_counts_follow_versions(spark, scratch_dir):
     )
     got = {r["primary_type"]: r["incidents"] for r in counts.collect()}
     assert got == {"ASSAULT": 1, "BATTERY": 1, "THEFT": 1}
-    emitted = spark.read.parquet(f"{scratch_dir}/counts/emitted")
-    assert emitted.select(F.max("batch")).first()[0] >= 1
+    totals = spark.read.parquet(f"{scratch_dir}/counts/totals")
+    assert totals.select("run_id").distinct().count() >= 2  # counts emitted after each batch
