@@ -114,3 +114,45 @@ class CurrentIncidentTable:
             return touched, run
         finally:
             incoming.unpersist()
+
+
+class VersionLog:
+    """Append-only log of incident versions, read as the current-incident table.
+
+    Each stream epoch appends its own latest version per id (deduplicated
+    in the batch) as one run, written once; the current table is the latest
+    version per id over every committed run, found by one shuffle when it is
+    read.  Appending costs work in proportion to the batch, whatever the
+    table's size, and a replayed batch cannot change the current table,
+    because identical versions collapse when it is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str],
+                 key: str = "id", version: str = "updated_on"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.columns = list(columns)
+        self.key = key
+        self.version = version
+
+    def _epoch_runs(self) -> dict[int, str]:
+        first: dict[int, str] = {}
+        for run in store.list_runs(self.spark, self.path):
+            first.setdefault(int(run.split("-")[0][1:]), run)
+        return first
+
+    def append(self, batch: DataFrame, epoch: int) -> str | None:
+        """Append the batch's latest versions for ``epoch``; None if already there."""
+        if epoch in self._epoch_runs():
+            return None
+        latest = latest_versions(batch.select(*self.columns), self.columns, self.key, self.version)
+        return store.write_run(latest, self.path, f"e{epoch:012d}-{store.new_run_id()}")
+
+    def current(self, schema) -> DataFrame | None:
+        """Latest version per id over every committed run."""
+        runs = sorted(self._epoch_runs().values())
+        if not runs:
+            return None
+        paths = [f"{self.path}/run_id={r}" for r in runs]
+        log = self.spark.read.schema(schema).parquet(*paths)
+        return latest_versions(log, self.columns, self.key, self.version)

@@ -8,8 +8,9 @@ the output root, so a stopped job resumes where it left off, and every
 micro-batch is applied idempotently, so a batch replayed after a failure
 cannot change the result.
 
-* ``incident_stream_ingest`` upserts each batch into the stored
-  current-incident table.
+* ``incident_stream_ingest`` keeps the current-incident table as a log of
+  versions: each batch is appended once, and the table is read as the
+  latest version per id.
 * ``streaming_type_counts`` and ``streaming_daily_counts`` keep counts of
   the current incidents from per-incident state in the state store, so a
   later version that moves an incident between groups corrects the counts,
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from blotter.functions.populations import in_geo, in_report
 from blotter.functions.timeparse import parse_export_time
 from blotter.operators.clustering import KMEANS, FittedClustering
-from blotter.operators.current_table import CurrentIncidentTable
+from blotter.operators.current_table import VersionLog
 from blotter.operators.features import LABEL
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, EXPORT_TIME_DUCKDB
 from blotter.plans.classifiers import SplitRows, fit_type_classifier
@@ -75,17 +76,21 @@ def _state_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 # ------------------------------------------------------------ upsert ingest
 def ingest_current_incidents(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
-    """Upsert the stream into the current-incident table; return the table."""
-    table = CurrentIncidentTable(spark, f"{state_dir}/table", INCIDENT_COLUMNS)
+    """Upsert the stream into the current-incident table; return the table.
+
+    The table is a version log: each micro-batch appends its own latest
+    versions once, and reading takes the latest version per id.
+    """
+    log = VersionLog(spark, f"{state_dir}/log", INCIDENT_COLUMNS)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch)
+        log.append(batch, epoch)
 
     _run(version_stream(spark, source_dir), f"{state_dir}/checkpoint", apply)
-    current = table.current(schema=None)
+    current = log.current(CRIME_REPORTS_SCHEMA)
     if current is None:
         return spark.createDataFrame([], CRIME_REPORTS_SCHEMA)
-    return current.select(*[F.col(f.name).cast(f.dataType) for f in CRIME_REPORTS_SCHEMA.fields])
+    return current
 
 
 def incident_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
