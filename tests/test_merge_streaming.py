@@ -89,3 +89,14 @@ def test_stream_ingest_resumes_and_counts_follow_versions(spark, scratch_dir):
     assert got == {"ASSAULT": 1, "BATTERY": 1, "THEFT": 1}
     totals = spark.read.parquet(f"{scratch_dir}/counts/totals")
     assert totals.select("run_id").distinct().count() >= 2  # counts emitted after each batch
+
+
+def test_version_log_replay_and_order(spark, scratch_dir):
+    from blotter.operators.current_table import VersionLog
+
+    want = as_dict(latest_versions(frame(spark, FIRST + SECOND)))
+    log = VersionLog(spark, f"{scratch_dir}/log", INCIDENT_COLUMNS)
+    assert log.append(frame(spark, SECOND), 0) is not None
+    assert log.append(frame(spark, FIRST), 1) is not None
+    assert log.append(frame(spark, FIRST), 1) is None  # a replayed epoch writes nothing
+    assert as_dict(log.current(CRIME_REPORTS_SCHEMA)) == want
