@@ -124,7 +124,9 @@ def order_rules(
     docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS
 ) -> list[Rule]:
     """Rules by rejected share per second on a sample, best first."""
-    sample = docs.select(F.col(text).alias("text")).limit(sample_rows)
+    # Taken from the first partitions only: a limit inside a job would read some rows of each.
+    rows = docs.select(F.col(text).alias("text")).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, "text string")
     measures = _Measures(F.col("text"), {})
 
     def measure(fails: Column) -> tuple[float, int]:
