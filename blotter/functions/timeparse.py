@@ -46,7 +46,8 @@ def parse_export_time(text: Column | str) -> Column:
     second = F.substring(s, 18, 2).cast("decimal(8,6)")
     hour24 = (hour12 % 12) + F.when(F.substring(s, 21, 2) == "PM", 12).otherwise(0)
     ts = F.try_make_timestamp_ntz(year, month, day, hour24, minute, second)
-    return F.when(s.rlike(EXPORT_TIME_REGEX), ts)
+    # The length rules out a final line break, which "$" would let pass.
+    return F.when((F.length(s) == 22) & s.rlike(EXPORT_TIME_REGEX), ts)
 
 
 def is_export_time(text: Column | str) -> Column:

@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 KMEANS = "kmeans"
 BISECTING_KMEANS = "bisecting_kmeans"
 
-# Upper bound on the number of fixed groups scored by ``fixed_group_silhouette``;
-# their statistics are embedded in the scoring expression.
-MAX_FIXED_GROUPS = 10_000
 
 
 def make_clusterer(algorithm: str, k: int, seed: int):
@@ -115,20 +112,12 @@ def point_silhouettes(points: DataFrame, group: str, x: str = "x", y: str = "y")
     s = (b - a) / max(a, b), 0 for a point alone in its group, NULL when
     there is only one group.
     """
-    stats = group_statistics(points, group, x, y).collect()
-    if len(stats) > MAX_FIXED_GROUPS:
-        raise ValueError(f"{len(stats)} groups exceed the limit of {MAX_FIXED_GROUPS}")
-    table = F.array(
-        *[
-            F.struct(
-                F.lit(r[group]).alias("g"),
-                F.lit(int(r["n"])).cast("long").alias("n"),
-                F.lit(float(r["mean_x"])).alias("mean_x"),
-                F.lit(float(r["mean_y"])).alias("mean_y"),
-                F.lit(float(r["var"])).alias("var"),
-            )
-            for r in stats
-        ]
+    stats = group_statistics(points, group, x, y)
+    # One row holding the statistics of all groups, attached to every point.
+    table = F.col("_groups")
+    points = points.withColumn(
+        "_groups",
+        stats.agg(F.collect_list(F.struct(F.col(group).alias("g"), "n", "mean_x", "mean_y", "var"))).scalar(),
     )
     px, py, g = F.col(x), F.col(y), F.col(group)
     own = F.filter(table, lambda s: s["g"] == g)[0]
@@ -138,4 +127,4 @@ def point_silhouettes(points: DataFrame, group: str, x: str = "x", y: str = "y")
     s = F.when(own["n"] <= 1, F.lit(0.0)).otherwise(
         F.when(F.greatest(a, b) > 0, (b - a) / F.greatest(a, b)).otherwise(F.lit(0.0))
     )
-    return points.withColumn("silhouette", F.when(F.size(others) > 0, s))
+    return points.withColumn("silhouette", F.when(F.size(others) > 0, s)).drop("_groups")

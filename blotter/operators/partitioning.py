@@ -1,11 +1,7 @@
 """Partition counts for CPU-heavy work on file scans.
 
-A scan of a few small files yields few partitions, which leaves CPU-heavy
-row work (parsing text lines with regular expressions) on a handful of
-cores.  ``spread`` spreads such a scan round-robin over the cluster's cores;
-when the scan already has at least that many partitions it is left alone,
-so large inputs pay no shuffle.  Use it on scans only: asking an adaptive
-plan for its partition count would run its shuffles.
+A scan of a few files yields few partitions, which leaves CPU-heavy row work
+(parsing text lines with regular expressions) on a handful of cores.
 """
 
 from __future__ import annotations
@@ -13,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, factor: int = 1) -> DataFrame:
-    """``df`` over at least ``factor`` x default-parallelism partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism * factor
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over the session's number of shuffle partitions."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

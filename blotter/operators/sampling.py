@@ -37,25 +37,37 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     return df.where(unit_draw(seed, key) < fraction)
 
 
-def exact_sample(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, every subset of that size equally likely.
+def smallest_draws(keys: DataFrame, n: int, key: str, seed: int) -> Column | None:
+    """Condition met by the ``n`` keys with the smallest draws (ties by key).
 
-    The rows with the ``n`` smallest draws (ties by key) are chosen.  A first
-    pass counts the rows; a threshold a few standard deviations above
-    ``n / rows`` keeps about ``n`` candidates, so the final ordered limit
-    merges about ``n`` rows rather than ``n`` per partition.  ``df`` is read
-    two or three times; persist or checkpoint it first if it is costly.
+    ``keys`` has one row per key; None if it has no more than ``n``.  Counting
+    the draws below a range around the n-th leaves a short range to be
+    sorted, whatever ``n`` is.
     """
-    total = df.count()
+    total = keys.count()
     if total <= n:
-        return df
+        return None
+    drawn = keys.select(key, unit_draw(seed, key).alias("_draw"))
     p = n / total
-    threshold = min(1.0, p + 6.0 * math.sqrt(p * (1.0 - p) / total) + 10.0 / total)
-    drawn = df.withColumn("_draw", unit_draw(seed, key))
-    while threshold < 1.0 and drawn.where(F.col("_draw") < threshold).count() < n:
-        threshold = min(1.0, threshold * 2.0)
-    candidates = drawn.where(F.col("_draw") < threshold)
-    return candidates.orderBy("_draw", key).limit(n).drop("_draw")
+    margin = 6.0 * math.sqrt(p * (1.0 - p) / total) + 10.0 / total
+    while True:
+        below = drawn.where(F.col("_draw") < p - margin).count()
+        last = (
+            drawn.where(F.col("_draw").between(p - margin, p + margin))
+            .orderBy("_draw", key).limit(n - below).orderBy(F.desc("_draw"), F.desc(key)).limit(1)
+            .agg(F.first("_draw"), F.first(key), F.count("*"))
+        ) if below < n else None
+        found = last.first() if last is not None else None
+        if found and found[2] and drawn.where(F.col("_draw") <= p + margin).count() >= n:
+            draw = unit_draw(seed, key)
+            return (draw < found[0]) | ((draw == found[0]) & (F.col(key) <= found[1]))
+        margin *= 2
+
+
+def exact_sample(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows with distinct keys, every subset of that size equally likely."""
+    chosen = smallest_draws(df.select(key), n, key, seed)
+    return df if chosen is None else df.where(chosen)
 
 
 def sample_per_group(

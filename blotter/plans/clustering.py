@@ -32,7 +32,6 @@ from blotter.operators.counts import count_by
 from blotter.operators.sampling import sample_per_group, split_label
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, geo_rows, report_rows
 from blotter.sources import store
-from blotter.sources.tables import table_path
 
 _WITH = "WITH " + CURRENT_INCIDENTS_DUCKDB + "\n"
 
@@ -201,52 +200,35 @@ def spatial_cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def selection_output(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    """One output of the newest clustering job run on the current input.
-
-    The reports on the chosen models read what the clustering job wrote; the
-    job runs first only when no complete run is newer than the input files.
-    """
-    table = _selection_table(spark, data_dir)
-    source = table_path(data_dir, "crime_reports")
-    run = store.fresh_run(spark, f"{table}/scores", source)
-    if run is None:
-        spatial_cluster_selection(spark, data_dir)
-        run = store.list_runs(spark, f"{table}/scores")[-1]
-    return spark.read.parquet(f"{table}/{part}/run_id={run}")
-
-
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k with the best held-out silhouette for each algorithm."""
-    scores = selection_output(spark, data_dir, "scores")
-    return scores.where("chosen").select(
-        "algorithm", F.col("k").alias("best_k"), "silhouette"
-    )
+    with SplitPoints(spark, data_dir) as split:
+        scores = _scores_frame(spark, run_sweep(split))
+    return scores.where("chosen").select("algorithm", F.col("k").alias("best_k"), "silhouette")
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres of the chosen k-means and bisecting k-means models."""
-    return selection_output(spark, data_dir, "centers").select("algorithm", "cluster", "x", "y")
+    with SplitPoints(spark, data_dir) as split:
+        return _centers_frame(spark, run_sweep(split))
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out incidents per cluster of each chosen model."""
-    sizes = selection_output(spark, data_dir, "sizes")
-    return sizes.select("algorithm", "cluster", "test_rows").orderBy("algorithm", "cluster")
+    with SplitPoints(spark, data_dir) as split:
+        return _sizes(_chosen_assignments(split, run_sweep(split)))
 
 
 def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 200 held-out points per cluster of each chosen model, for plots."""
-    return selection_output(spark, data_dir, "plot_points").select(
-        "algorithm", "cluster", "id", "x", "y"
-    )
+    with SplitPoints(spark, data_dir) as split:
+        return _plot_points(_chosen_assignments(split, run_sweep(split)))
 
 
 def _single_model(spark: SparkSession, data_dir: str, algorithm: str, k: int) -> DataFrame:
     with SplitPoints(spark, data_dir) as split:
         fitted = FittedClustering.fit(algorithm, k, CLUSTER_SEED, split.train)
-        out = fitted.assign(split.test).select("id", "cluster", "center_x", "center_y")
-        return store.materialize(spark, out, f"{algorithm}_assignments", data_dir)
+        return fitted.assign(split.test).select("id", "cluster", "center_x", "center_y")
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

@@ -7,14 +7,14 @@ gives, so the result is what a consumer of the file would see.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.sampling import exact_sample
+from blotter.operators.sampling import smallest_draws
+from blotter.operators.versions import latest_versions
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, current_incidents
 from blotter.sources import store
 from blotter.sources.csv_io import read_csv, write_csv
-from blotter.sources.tables import CRIME_REPORTS_SCHEMA
+from blotter.sources.tables import CRIME_REPORTS_SCHEMA, INCIDENT_COLUMNS, crime_reports
 
 # Size and seed of the trial-run sample.
 SAMPLE_SIZE = 300_000
@@ -37,15 +37,12 @@ def exact_row_sample(
 ) -> DataFrame:
     """Exactly ``min(n, incidents)`` current incidents, uniformly at random.
 
-    The current incidents are read several times (count, candidates), so they
-    are persisted for the duration of the job; a lost block is recomputed
-    from lineage.
+    The draw depends on the id alone, so rows are chosen before the current
+    versions are picked, and only theirs are shuffled.
     """
-    current = current_incidents(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sample = exact_sample(current, n, "id", seed)
-        path = f"{store.table_dir(spark, 'incident_sample', source=data_dir)}/run_id={store.new_run_id()}"
-        write_csv(sample, path)
-    finally:
-        current.unpersist()
+    versions = crime_reports(spark, data_dir)
+    chosen = smallest_draws(versions.select("id").distinct(), n, "id", seed)
+    sample = latest_versions(versions if chosen is None else versions.where(chosen), INCIDENT_COLUMNS)
+    path = f"{store.table_dir(spark, 'incident_sample', source=data_dir)}/run_id={store.new_run_id()}"
+    write_csv(sample, path)
     return read_csv(spark, path, CRIME_REPORTS_SCHEMA)

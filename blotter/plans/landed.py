@@ -54,6 +54,8 @@ def csv_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ typed ingest
 _INT = r"^[+-]?[0-9]+(\.0*)?$"
+# Casts also take Java's type suffixes ("12d"), which no export writes.
+_SUFFIXED = r"(?i)[0-9.][df]$"
 
 
 def _convert(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
@@ -62,7 +64,7 @@ def _convert(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
         digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
         value = F.when(text.rlike(_INT), digits.try_cast(data_type))
     elif isinstance(data_type, T.DoubleType):
-        value = text.try_cast("double")
+        value = F.when(~text.rlike(_SUFFIXED), text.try_cast("double"))
     elif isinstance(data_type, T.BooleanType):
         low = F.lower(text)
         value = F.when(low == "true", True).when(low == "false", False)

@@ -7,6 +7,8 @@ have a fixed size whatever the input size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,9 @@ from blotter.plans.base import report_rows, with_occurrence
 
 # Share of report rows a kind of place must hold to be reported.
 HEAVY_HITTER_SHARE = 0.01
-# Items the frequent-items sketch tracks, and how many it may return; its
-# error is at most about 3.5 / tracked of the row count (0.04% here), well
-# inside the 0.5% the report allows.
-HEAVY_HITTER_TRACKED = 8192
-HEAVY_HITTER_RETURNED = 1000
+# The frequent-items sketch overcounts by at most about 3.5 / tracked of the
+# rows; it tracks enough items to keep that below a twentieth of the share.
+HEAVY_HITTER_TRACKED_PER_SHARE = 70
 
 # Percentiles of daily counts and the rank accuracy of their sketch
 # (relative rank error 1 / accuracy).
@@ -39,9 +39,12 @@ def heavy_hitters(df: DataFrame, column: str, share: float = HEAVY_HITTER_SHARE)
     the rows; estimates never undercount, so every value at or above the
     share is kept, and the overcount is bounded by the sketch error.
     """
+    tracked = 2 ** math.ceil(math.log2(HEAVY_HITTER_TRACKED_PER_SHARE / share))
+    # No more values than this can reach the share, overcount included.
+    returned = min(tracked, math.ceil(1 / (0.95 * share)) + 1)
     summary = df.agg(
         F.call_function(
-            "approx_top_k", F.col(column), F.lit(HEAVY_HITTER_RETURNED), F.lit(HEAVY_HITTER_TRACKED)
+            "approx_top_k", F.col(column), F.lit(returned), F.lit(tracked)
         ).alias("_top"),
         F.count(F.lit(1)).alias("_rows"),
     )

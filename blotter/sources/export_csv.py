@@ -45,7 +45,8 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
         return F.when(low == "true", True).when(low == "false", False)
     if isinstance(data_type, T.StringType):
         return text
-    return text.try_cast(data_type)
+    # Casts also take Java's type suffixes ("12d"), which no export writes.
+    return F.when(~text.rlike(r"(?i)[0-9.][df]\s*$"), text.try_cast(data_type))
 
 
 def read_export_csv(
@@ -54,18 +55,21 @@ def read_export_csv(
     schema: T.StructType = CRIME_REPORTS_SCHEMA,
     columns: Sequence[str] | None = None,
     skip_initial_space: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Typed columns of export CSV files, bound by header name.
 
     ``columns`` picks a subset (a column absent from the files is NULL);
     ``skip_initial_space`` drops spaces after each delimiter, as written by
-    extracts with ``", "`` between fields.
+    extracts with ``", "`` between fields.  ``multi_line`` allows line breaks
+    inside quoted fields; each file is then read by one task.  All files of a
+    folder must have the same header.
     """
     raw = (
         spark.read.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", str(skip_initial_space).lower())
         .option("ignoreTrailingWhiteSpace", "false")

@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_SETTING = "blotter.output.dir"
 # Version of the stored layouts; state written by a layout that a later
 # release changes is then never read back by it.
-LAYOUT_VERSION = "layout=3"
+LAYOUT_VERSION = "layout=4"
 
 
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/") + "/blotter"
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
@@ -99,30 +99,3 @@ def list_runs(spark: SparkSession, table: str) -> list[str]:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-def run_time_ms(run_id: str) -> int:
-    """Start time of a run, in epoch milliseconds, from its id."""
-    stamp = _dt.datetime.strptime(run_id.split("-")[0], "%Y%m%dT%H%M%S%f")
-    return int(stamp.replace(tzinfo=_dt.timezone.utc).timestamp() * 1000)
-
-
-def modified_ms(spark: SparkSession, path: str) -> int:
-    """Latest modification time of the files under ``path`` (listing only)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    latest = 0
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        latest = max(latest, int(files.next().getModificationTime()))
-    return latest
-
-
-def fresh_run(spark: SparkSession, table: str, source_path: str) -> str | None:
-    """Newest committed run of ``table`` started after ``source_path`` last changed."""
-    runs = list_runs(spark, table)
-    if not runs:
-        return None
-    newest = runs[-1]
-    return newest if run_time_ms(newest) > modified_ms(spark, source_path) else None

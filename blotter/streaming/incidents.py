@@ -12,8 +12,7 @@ cannot change the result.
   versions: each batch is appended once, and the table is read as the
   latest version per id.
 * ``streaming_type_counts`` and ``streaming_daily_counts`` keep counts of
-  the current incidents from per-incident state in the state store, so a
-  later version that moves an incident between groups corrects the counts,
+  the current incidents from a narrow log of versions, so a later version that moves an incident between groups corrects the counts,
   and a report years late updates the day it belongs to.
 * ``streaming_type_predictions`` and ``streaming_cluster_assignment`` score
   arriving versions with models fitted on the stored table.
@@ -35,15 +34,15 @@ from blotter.functions.timeparse import parse_export_time
 from blotter.operators.clustering import KMEANS, FittedClustering
 from blotter.operators.current_table import VersionLog
 from blotter.operators.features import LABEL
+from blotter.operators.versions import latest_versions
 from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, EXPORT_TIME_DUCKDB
 from blotter.plans.classifiers import SplitRows, fit_type_classifier
 from blotter.plans.clustering import CLUSTER_SEED, DEFAULT_K, SplitPoints, with_point_vector
 from blotter.plans.features import as_text, complete_rows, derive_features
 from blotter.sources import store
 from blotter.sources.tables import CRIME_REPORTS_SCHEMA, INCIDENT_COLUMNS
-from blotter.streaming.version_state import count_deltas
 
-# File-name pattern of the export's files in the source folder, and the
+# The export's files or folders of files in the source folder, and the
 # number of files each micro-batch takes.
 EXPORT_FILES = "crime_reports*.parquet"
 FILES_PER_TRIGGER = 4
@@ -54,9 +53,8 @@ def version_stream(spark: SparkSession, source_dir: str, pattern: str = EXPORT_F
     """The export's rows as a stream, with the declared schema."""
     return (
         spark.readStream.schema(CRIME_REPORTS_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir}/{pattern}")
     )
 
 
@@ -116,12 +114,11 @@ def maintain_counts(
 ) -> DataFrame:
     """Counts of current incidents by ``groups``, kept up to date from the stream.
 
-    The stream's state store holds each incident's current version and the
-    operator emits -1/+1 deltas as incidents change group.  After every
-    micro-batch the updated totals (previous totals plus the batch's deltas,
-    a table of one row per group) are written once for that epoch to
-    ``<state>/totals``; the newest totals are the result.  A batch's cost
-    follows its size and the number of groups, not the table.  Returns
+    A narrow log holds each incident's versions with their groups.  A batch's
+    latest versions are compared with what the log had for the same incidents,
+    and the changes are added to the previous totals, a table of one row per
+    group written once for each batch to ``<state>/totals``.  Both tables are
+    written once per batch, so a replayed batch changes nothing.  Returns
     (groups..., incidents), groups as text, zero counts absent.
     """
     names = list(groups)
@@ -131,6 +128,13 @@ def maintain_counts(
         + [T.StructField("incidents", T.LongType()), T.StructField("run_id", T.StringType())]
     )
 
+    log_schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("updated_on", T.StringType())]
+        + [T.StructField(n, T.StringType()) for n in names]
+        + [T.StructField("counted", T.BooleanType())]
+    )
+    log = VersionLog(spark, f"{state_dir}/versions", log_schema.names)
+
     def read_totals(run: str | None) -> DataFrame:
         if run is None:
             return spark.createDataFrame([], schema).drop("run_id")
@@ -142,7 +146,16 @@ def maintain_counts(
             return
         earlier = [e for e in done if e < epoch]
         previous = read_totals(done[max(earlier)] if earlier else None)
-        changes = batch.groupBy(*names).agg(F.sum("delta").cast("long").alias("incidents"))
+        log.append(batch.select("id", "updated_on", *[c.cast("string").alias(n) for n, c in groups.items()],
+                                F.coalesce(member, F.lit(False)).alias("counted")), epoch)
+        arrived = log.of_epoch(epoch, log_schema)
+        before = log.current(log_schema, before=epoch)
+        changes = arrived.withColumn("incidents", F.lit(1))
+        if before is not None:
+            before = before.join(arrived.select("id"), "id", "left_semi")
+            after = latest_versions(before.unionByName(arrived), log.columns)
+            changes = after.withColumn("incidents", F.lit(1)).unionByName(before.withColumn("incidents", F.lit(-1)))
+        changes = changes.where("counted").select(*names, F.col("incidents").cast("long"))
         updated = (
             previous.unionByName(changes)
             .groupBy(*names)
@@ -151,8 +164,7 @@ def maintain_counts(
         )
         store.write_run(updated.coalesce(1), totals_dir, f"e{epoch:012d}-{store.new_run_id()}")
 
-    stream = count_deltas(version_stream(spark, source_dir), groups, member)
-    _run(stream, f"{state_dir}/checkpoint", apply)
+    _run(version_stream(spark, source_dir), f"{state_dir}/checkpoint", apply)
     done = _epoch_runs(spark, totals_dir)
     return read_totals(done[max(done)] if done else None).where(F.col("incidents") > 0)
 
@@ -204,7 +216,7 @@ def streaming_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "updated_on", LABEL, F.col("predicted_type")
     )
     _scored_sink(scored, state)
-    return spark.read.parquet(f"{state}/sink")
+    return spark.read.schema(scored.schema).parquet(f"{state}/sink")
 
 
 def streaming_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +229,7 @@ def streaming_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFram
         "id", "updated_on", "x_coordinate", "y_coordinate", "cluster", "center_x", "center_y"
     )
     _scored_sink(assigned, state)
-    return spark.read.parquet(f"{state}/sink")
+    return spark.read.schema(assigned.schema).parquet(f"{state}/sink")
 
 
 # DuckDB statements of the streams' final results: once the whole export has

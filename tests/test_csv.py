@@ -102,3 +102,13 @@ def test_integer_forms(spark):
     got = {r["line_no"]: r for r in type_records(records(lines).where("kind = 'record'")).collect()}
     assert got[2]["beat"] == 111 and got[2]["ward"] == 3 and list(got[2]["bad_columns"]) == []
     assert list(got[3]["bad_columns"]) == ["ward"]
+
+
+def test_numbers_with_type_suffixes_are_rejected(spark):
+    from pyspark.sql import types as T
+
+    from blotter.plans.landed import _convert
+
+    df = spark.createDataFrame([("12d",), ("3f",), ("12.5",), ("1e3",)], "t string")
+    value, ok = _convert(F.col("t"), T.DoubleType())
+    assert [tuple(r) for r in df.select(value, ok).collect()] == [(None, False), (None, False), (12.5, True), (1000.0, True)]

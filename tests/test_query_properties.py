@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.timeparse import parse_export_time
 from blotter.plans import classifiers, clustering, curation, exports, features, landed, reports, sketches
 from blotter.plans.base import current_incidents, report_rows, with_occurrence
 from conftest import DATA_ROOT
@@ -103,7 +104,7 @@ def test_curated_table_and_partitions(spark):
     assert cur.columns == curation.CURATED_COLUMNS
     bad = cur.where("occurred_at IS NULL").count()
     assert cur.where("in_report AND NOT in_geo").count() == 0
-    assert bad >= 0
+    assert bad == current_incidents(spark, SMALL).where(parse_export_time("date").isNull()).count()
 
 
 def test_late_arrival_report(spark):

@@ -92,3 +92,8 @@ def test_formatted_times_parse_back(spark):
     df = spark.createDataFrame(rows, "s string, t timestamp_ntz")
     bad = df.where(~parse_export_time("s").eqNullSafe(F.col("t")))
     assert bad.count() == 0
+
+
+def test_final_line_break_is_not_a_time(spark):
+    df = spark.createDataFrame([("01/02/2004 08:00:00 AM\n",), ("01/02/2004 08:00:00 AM",)], "t string")
+    assert [r[0] is None for r in df.select(parse_export_time("t")).collect()] == [True, False]
