@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -51,6 +52,7 @@ class Notice:
     text: bytes
     edits: int
     pieces: list[tuple[int, bytes]]
+    parts: list[bytes]
     pattern: regex.Pattern
 
 
@@ -60,7 +62,13 @@ def compile_notice(text: str, label: str) -> Notice:
     cuts = [len(raw) * i // (edits + 1) for i in range(edits + 2)]
     pieces = [(a, raw[a:b]) for a, b in zip(cuts, cuts[1:])]
     pattern = regex.compile(rb"(?b)(?:" + regex.escape(raw) + rb"){e<=%d}" % edits)
-    return Notice(label, raw, edits, pieces, pattern)
+    parts = [raw[i : i + 4] for i in range(0, len(raw) - 3, 4)]
+    return Notice(label, raw, edits, pieces, parts, pattern)
+
+
+def _may_hold(notice: Notice, window: bytes) -> bool:
+    """An edit spoils one short part at most, so all but that many must be there."""
+    return sum(part in window for part in notice.parts) >= len(notice.parts) - notice.edits
 
 
 def _plain(block: Block) -> tuple[bytes, np.ndarray]:
@@ -74,29 +82,37 @@ def _plain(block: Block) -> tuple[bytes, np.ndarray]:
     return np.where(inside, LOWER[block.data], 0x20)[keep].astype(np.uint8).tobytes(), places[block.bounds]
 
 
-def _hits(plain: bytes, piece: bytes) -> list[int]:
-    out, at = [], plain.find(piece)
-    while at >= 0:
-        out.append(at)
-        at = plain.find(piece, at + 1)
-    return out
+def _seed_automaton(notices: list[Notice]) -> ahocorasick.Automaton:
+    """All pieces of all notices, each with the (notice, offset) places it has."""
+    places: dict[str, list[tuple[int, int]]] = {}
+    for k, notice in enumerate(notices):
+        for offset, piece in notice.pieces:
+            places.setdefault(piece.decode("latin-1"), []).append((k, offset))
+    seeds = ahocorasick.Automaton()
+    for piece, where in places.items():
+        seeds.add_word(piece, (len(piece), where))
+    seeds.make_automaton()
+    return seeds
 
 
-def _fuzzy_spans(plain: bytes, bounds: np.ndarray, notices: list[Notice]) -> dict[int, dict]:
+def _fuzzy_spans(plain: bytes, bounds: np.ndarray, notices: list[Notice], seeds) -> dict[int, dict]:
     """Per text: spans of notices, each with the fewest edits seen for it."""
     found: dict[int, dict] = {}
-    for notice in notices:
-        windows = set()
-        for offset, piece in notice.pieces:
-            for at in _hits(plain, piece):
-                text = int(np.searchsorted(bounds, at, "right")) - 1
-                start = max(int(bounds[text]), at - offset - notice.edits)
-                end = min(int(bounds[text + 1]), at - offset + len(notice.text) + notice.edits)
-                windows.add((text, start, end))
+    windows_of: list[set] = [set() for _ in notices]
+    for last, (size, places) in seeds.iter(plain.decode("latin-1")):
+        at = last + 1 - size
+        text = int(np.searchsorted(bounds, at, "right")) - 1
+        for k, offset in places:
+            start = max(int(bounds[text]), at - offset - notices[k].edits)
+            end = min(int(bounds[text + 1]), at - offset + len(notices[k].text) + notices[k].edits)
+            windows_of[k].add((text, start, end))
+    for notice, windows in zip(notices, windows_of):
         done: dict[int, int] = {}
         for text, start, end in sorted(windows):
             if start < done.get(text, -1):
                 continue  # inside the notice that was just found
+            if not _may_hold(notice, plain[start:end]):
+                continue
             m = notice.pattern.search(plain, start, end)
             if m:
                 span = (notice.label, m.start() - int(bounds[text]), m.end() - int(bounds[text]))
@@ -107,17 +123,17 @@ def _fuzzy_spans(plain: bytes, bounds: np.ndarray, notices: list[Notice]) -> dic
 
 def scan_texts(column: pa.Array, phrases: dict[str, str], notices: list[Notice]) -> pa.Array:
     named = re.compile(rb"(?<![^ ])(?:" + b"|".join(re.escape(p.encode()) for p in phrases) + rb")(?![^ ])")
-    last_words = {p.encode().split()[-1] for p in phrases}
+    known = [p.encode() for p in phrases]
+    seeds = _seed_automaton(notices)
     rows = []
     for block in text_blocks(column):
         counts = find_words(block, ALPHANUMERIC).counts
         plain, bounds = _plain(block)
-        fuzzy = _fuzzy_spans(plain, bounds, notices)
-        exact = {int(np.searchsorted(bounds, at, "right")) - 1 for w in last_words for at in _hits(plain, w)}
+        fuzzy = _fuzzy_spans(plain, bounds, notices, seeds)
         for i in range(block.n):
             base, words = [], []
-            if i in exact:
-                text = plain[bounds[i] : bounds[i + 1]]
+            text = plain[bounds[i] : bounds[i + 1]]
+            if any(p in text for p in known):
                 at = word = 0
                 for m in named.finditer(text):
                     word += text.count(b" ", at, m.start())
