@@ -27,7 +27,7 @@ HASHES = 48
 ITEMS_PER_PASS = 10_000
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FILTER_BITS = 20
+_FILTER_BITS = 16
 
 
 @dataclass
@@ -35,7 +35,7 @@ class ItemIndex:
     """Shingle sets of items, and the minima of each size class in order."""
 
     sets: list[np.ndarray]
-    by_class: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+    by_class: dict[int, list[tuple[np.ndarray, np.ndarray]]]
 
 
 def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -60,9 +60,7 @@ def index_items(texts: pa.Array, words: int = SHINGLE_WORDS) -> ItemIndex:
         for a in _MULTIPLIERS:
             least = np.array([(sets[i] * a).min() for i in members])
             order = np.argsort(least)
-            maybe = np.zeros(1 << _FILTER_BITS, bool)
-            maybe[least >> np.uint64(64 - _FILTER_BITS)] = True
-            by_class[c].append((least[order], np.array(members)[order], maybe))
+            by_class[c].append((least[order], np.array(members)[order]))
     return ItemIndex(sets, by_class)
 
 
@@ -74,9 +72,17 @@ def _merge(least: np.ndarray, bounds: np.ndarray, times: int) -> tuple[np.ndarra
     return (np.minimum.reduceat(least, starts) if len(starts) else least), merged
 
 
+def _leading_bits(values: np.ndarray) -> np.ndarray:
+    table = np.zeros(1 << _FILTER_BITS, bool)
+    table[values >> np.uint64(64 - _FILTER_BITS)] = True
+    return table
+
+
 def find_items(texts: pa.Array, index: ItemIndex, words: int, containment: float) -> list[list[tuple[int, float]]]:
     """Per text: the items it holds and the share of their shingles it has."""
     out: list[list[tuple[int, float]]] = []
+    # Leading bits of the minima: most windows are ruled out by one look-up.
+    leading = {(c, k): _leading_bits(values) for c, minima in index.by_class.items() for k, (values, _) in enumerate(minima)}
     for block in text_blocks(texts):
         found = find_words(block)
         hashes, bounds = shingles(hash_words(block, found), found, words)
@@ -92,10 +98,11 @@ def find_items(texts: pa.Array, index: ItemIndex, words: int, containment: float
                 for step in (1, 2):
                     near = text[step:] == text[:-step]
                     window[:-step] = np.where(near, np.minimum(window[:-step], least[step:]), window[:-step])
-                values, members, maybe = minima[k]
-                for at in np.flatnonzero(maybe[window >> np.uint64(64 - _FILTER_BITS)]):
-                    first, last = np.searchsorted(values, window[at], "left"), np.searchsorted(values, window[at], "right")
-                    candidates.update((int(text[at]), int(i)) for i in members[first:last])
+                values, members = minima[k]
+                near = np.flatnonzero(leading[c, k][window >> np.uint64(64 - _FILTER_BITS)])
+                first, last = (np.searchsorted(values, window[near], side) for side in ("left", "right"))
+                for i in np.flatnonzero(last > first):
+                    candidates.update((int(text[near[i]]), int(item)) for item in members[first[i] : last[i]])
         held: list[list[tuple[int, float]]] = [[] for _ in range(block.n)]
         for i, item in sorted(candidates):
             own = index.sets[item]
