@@ -106,7 +106,6 @@ def find_words(block: Block, word_bytes: np.ndarray = NOT_BLANK) -> Words:
     n = len(inside)
     before = np.zeros(n + 1, dtype=bool)
     before[1:] = inside
-    after = before.copy()
     before[block.bounds] = False  # a word never runs on into the next text
     starts = np.flatnonzero(inside & ~before[:n])
     after = np.append(inside, False)
