@@ -71,8 +71,8 @@ FROM geo_rows
 class SplitPoints:
     """Geo points split into train and test, persisted while models fit."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = CLUSTER_SEED):
-        pts = with_point_vector(geo_rows(spark, data_dir)).select(
+    def __init__(self, rows: DataFrame, seed: int = CLUSTER_SEED):
+        pts = with_point_vector(rows).select(
             "id", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"), "features",
             split_label(seed, "id").alias("split"),
         )
@@ -182,15 +182,22 @@ def _selection_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def spatial_cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clustering job: sweep k, score, choose, and write the chosen models' outputs.
+    """The clustering job over the current incidents with usable coordinates."""
+    return select_clusters(geo_rows(spark, data_dir), data_dir)
+
+
+def select_clusters(rows: DataFrame, source: str) -> DataFrame:
+    """Sweep k over geo rows, score, choose, and write the chosen models' outputs.
 
     Writes, per chosen model, its centres, its test rows per cluster and up
     to 200 test points per cluster for plotting; returns the eight scores.
-    The scores are written last and mark the run complete.
+    The scores are written last and mark the run complete.  Outputs are kept
+    under the name of the rows' ``source``.
     """
+    spark = rows.sparkSession
     run = store.new_run_id()
-    table = _selection_table(spark, data_dir)
-    with SplitPoints(spark, data_dir) as split:
+    table = _selection_table(spark, source)
+    with SplitPoints(rows) as split:
         sweep = run_sweep(split)
         assigned = _chosen_assignments(split, sweep)
         store.write_run(_centers_frame(spark, sweep), f"{table}/centers", run)
@@ -202,31 +209,31 @@ def spatial_cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k with the best held-out silhouette for each algorithm."""
-    with SplitPoints(spark, data_dir) as split:
+    with SplitPoints(geo_rows(spark, data_dir)) as split:
         scores = _scores_frame(spark, run_sweep(split))
     return scores.where("chosen").select("algorithm", F.col("k").alias("best_k"), "silhouette")
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres of the chosen k-means and bisecting k-means models."""
-    with SplitPoints(spark, data_dir) as split:
+    with SplitPoints(geo_rows(spark, data_dir)) as split:
         return _centers_frame(spark, run_sweep(split))
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out incidents per cluster of each chosen model."""
-    with SplitPoints(spark, data_dir) as split:
+    with SplitPoints(geo_rows(spark, data_dir)) as split:
         return _sizes(_chosen_assignments(split, run_sweep(split)))
 
 
 def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 200 held-out points per cluster of each chosen model, for plots."""
-    with SplitPoints(spark, data_dir) as split:
+    with SplitPoints(geo_rows(spark, data_dir)) as split:
         return _plot_points(_chosen_assignments(split, run_sweep(split)))
 
 
 def _single_model(spark: SparkSession, data_dir: str, algorithm: str, k: int) -> DataFrame:
-    with SplitPoints(spark, data_dir) as split:
+    with SplitPoints(geo_rows(spark, data_dir)) as split:
         fitted = FittedClustering.fit(algorithm, k, CLUSTER_SEED, split.train)
         return fitted.assign(split.test).select("id", "cluster", "center_x", "center_y")
 

@@ -81,13 +81,13 @@ def type_records(recs: DataFrame) -> DataFrame:
         values.append(value.alias(f.name))
         oks.append(F.when(~ok, F.lit(f.name)))
     bad = F.filter(F.array(*oks), lambda x: x.isNotNull()).alias("bad_columns")
-    return recs.select("file_name", "line_no", *values, bad)
+    return recs.select("file_name", "line_no", F.col("line").alias("_line"), *values, bad)
 
 
 INGEST_COLUMNS = ["file_name", "line_no", *[f.name for f in CRIME_REPORTS_SCHEMA.fields]]
 
 
-def ingest_records(recs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_records(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed incident rows, quarantined lines with reason) of parsed lines.
 
     ``recs`` should be persisted: the typed columns and the quarantine both
@@ -99,13 +99,12 @@ def ingest_records(recs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     bad_values = typed.where(F.size("bad_columns") > 0).select(
         "file_name", "line_no",
         F.concat(F.lit("bad_value:"), F.array_join("bad_columns", ",")).alias("reason"),
+        F.col("_line").alias("line"),
     )
     bad_lines = recs.where(~F.col("kind").isin("record", "header")).select(
-        "file_name", "line_no", F.col("kind").alias("reason")
+        "file_name", "line_no", F.col("kind").alias("reason"), "line"
     )
-    raw_text = lines.select("file_name", "line_no", "line")
-    quarantine = bad_values.unionByName(bad_lines).join(raw_text, ["file_name", "line_no"])
-    return good, quarantine
+    return good, bad_values.unionByName(bad_lines)
 
 
 def incident_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +123,7 @@ def incident_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run = store.new_run_id()
-        good, quarantine = ingest_records(recs, lines)
+        good, quarantine = ingest_records(recs)
         store.write_run(good, f"{table}/incidents", run)
         store.write_run(quarantine, f"{table}/quarantine", run)
         store.write_run(recs.select("file_name").distinct(), f"{table}/files", run)

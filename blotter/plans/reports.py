@@ -558,13 +558,18 @@ def year_label_col():
 
 
 def descriptive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting job: eight count reports, each written as its own table.
+    """The reporting job over the current incidents."""
+    return write_descriptive_reports(_timed_report_rows(spark, data_dir, "primary_type", "arrest"), data_dir)
+
+
+def write_descriptive_reports(rows: DataFrame, source: str) -> DataFrame:
+    """Eight count reports of timed report rows, each written as its own table.
 
     The combined result is written once, partitioned by report, each report
     sorted as its chart needs (counts descending, or by time key ascending);
     every ``report=...`` folder is one report's table.
     """
-    rows = _timed_report_rows(spark, data_dir, "primary_type", "arrest")
+    spark = rows.sparkSession
     counts = descriptive_report_counts(rows)
     by_count = F.col("report").isin([r for r, c in DESCRIPTIVE_REPORTS.items() if c])
     numeric_key = F.col("key1").try_cast("int")
@@ -573,7 +578,7 @@ def descriptive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "report", sort_key, F.when(by_count, F.col("key1")), numeric_key.asc_nulls_first(),
         "key1", F.col("key2").try_cast("int").asc_nulls_first(), "key2",
     )
-    table = store.table_dir(spark, "descriptive_reports", source=data_dir)
+    table = store.table_dir(spark, "descriptive_reports", source=source)
     path = store.write_run(ordered, table, store.new_run_id(), partition_by=["report"])
     stored = spark.read.parquet(path)
     return stored.select("report", "key1", "key2", "incidents")

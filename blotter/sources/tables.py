@@ -60,10 +60,23 @@ OFFENSE_CODES_SCHEMA = T.StructType(
     ]
 )
 
+# Periods in which each offence code was in force; ``valid_to`` is NULL while it is.
+OFFENSE_CODE_PERIODS_SCHEMA = T.StructType(
+    [
+        T.StructField("iucr", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+        T.StructField("primary_type", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("fbi_code", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "crime_reports": CRIME_REPORTS_SCHEMA,
     "report_lines": REPORT_LINES_SCHEMA,
     "offense_codes": OFFENSE_CODES_SCHEMA,
+    "offense_code_periods": OFFENSE_CODE_PERIODS_SCHEMA,
 }
 
 
@@ -90,3 +103,7 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offense_codes")
+
+
+def offense_code_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "offense_code_periods")

@@ -35,10 +35,10 @@ from blotter.operators.clustering import KMEANS, FittedClustering
 from blotter.operators.current_table import VersionLog
 from blotter.operators.features import LABEL
 from blotter.operators.versions import latest_versions
-from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, EXPORT_TIME_DUCKDB
+from blotter.plans.base import CURRENT_INCIDENTS_DUCKDB, EXPORT_TIME_DUCKDB, geo_rows
 from blotter.plans.classifiers import SplitRows, fit_type_classifier
 from blotter.plans.clustering import CLUSTER_SEED, DEFAULT_K, SplitPoints, with_point_vector
-from blotter.plans.features import as_text, complete_rows, derive_features
+from blotter.plans.features import as_text, complete_rows, derive_features, model_rows
 from blotter.sources import store
 from blotter.sources.tables import CRIME_REPORTS_SCHEMA, INCIDENT_COLUMNS
 
@@ -206,7 +206,7 @@ def streaming_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions land exactly once in a Parquet sink.
     """
     state = _state_dir(spark, "stream_type_predictions", data_dir)
-    with SplitRows(spark, data_dir) as split:
+    with SplitRows(model_rows(spark, data_dir)) as split:
         model = fit_type_classifier(split.train, "logistic_regression")
     versions = version_stream(spark, data_dir).where(in_report())
     rows = as_text(complete_rows(derive_features(versions)).select(
@@ -222,7 +222,7 @@ def streaming_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each arriving usable location to the nearest k-means centre."""
     state = _state_dir(spark, "stream_cluster_assignment", data_dir)
-    with SplitPoints(spark, data_dir) as split:
+    with SplitPoints(geo_rows(spark, data_dir)) as split:
         fitted = FittedClustering.fit(KMEANS, DEFAULT_K, CLUSTER_SEED, split.train)
     versions = version_stream(spark, data_dir).where(in_geo())
     assigned = fitted.assign(with_point_vector(versions)).select(

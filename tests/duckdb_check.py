@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("crime_reports", "report_lines", "offense_codes")
+TABLES = ("crime_reports", "report_lines", "offense_codes", "offense_code_periods")
 
 
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

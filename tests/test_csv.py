@@ -77,7 +77,7 @@ def test_landed_lines_parse_by_name(spark):
     assert subset[("f2", 2)]["iucr"] == "0820"  # space after the comma dropped
     assert ("f2", 3) in subset  # a repeated record line gives its own row
 
-    good, quarantine = ingest_records(recs, lines)
+    good, quarantine = ingest_records(recs)
     typed = {(r["file_name"], r["line_no"]): r for r in good.collect()}
     assert typed[("f1", 2)]["ward"] == 3
     assert typed[("f1", 2)]["arrest"] is True
