@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.populations import in_geo, in_report
+from blotter.operators.features import LABEL
 from blotter.operators.versions import version_order
 from blotter.plans import classifiers, clustering, reports
 from blotter.plans.base import with_occurrence
-from blotter.plans.features import MODEL_ROW_COLUMNS, complete_rows, derive_features
+from blotter.plans.features import MODEL_ROW_COLUMNS, complete_rows, derive_features, with_split
 from blotter.plans.landed import ingest_records
 from blotter.sources import store
 from blotter.sources.landed_csv import records
@@ -41,7 +42,8 @@ def csv_export_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also writes the quarantined lines, each report as its own table, the
     scores and outputs of the clustering job, and the held-out accuracies of
-    the type classifiers.
+    the type classifiers.  Classifiers need training records of two types; with
+    fewer there are no accuracies.
     """
     source = f"{data_dir.rstrip('/')}/report_lines"
     table = store.table_dir(spark, "export_analysis", source=source)
@@ -56,5 +58,8 @@ def csv_export_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = spark.read.parquet(path)
     rows = incidents.where(in_report())
     clustering.select_clusters(incidents.where(in_geo()), source)
-    classifiers.compare_classifiers(complete_rows(derive_features(rows)).select(*MODEL_ROW_COLUMNS), source)
+    complete = complete_rows(derive_features(rows)).select(*MODEL_ROW_COLUMNS)
+    taught = with_split(complete).where("split = 'train'").select(LABEL).distinct()
+    if taught.limit(2).count() == 2:
+        classifiers.compare_classifiers(complete, source)
     return reports.write_descriptive_reports(with_occurrence(rows), source)
