@@ -47,6 +47,31 @@ TITLES = "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία Mr H
 _LISTS = {name: (key, names.split()) for key, names in GIVEN_NAMES.items() for name in names.split()}
 _NAME = r"[^\W\d_a-zа-яёα-ω][^\W\d_]+"
 
+# Between the digit groups of a phone number.
+_GAP = r"(?: ?[-/\u2011] ?|[ .\u00a0\u202f])"
+_ABROAD = r"(?:\+|00 ?)"
+# Not inside a longer number or date, nor the beginning of a date.
+_FREE = r"(?<!\d[./-])(?!\d\d?[./-]\d\d?[./-](?:19|20)\d\d(?!\d))"
+# Phone numbers by country or trunk prefix; each form fixes how many digits follow.
+_PHONES = (
+    # North America: 10 digits, or 7 within an area
+    rf"{_FREE}(?:\+1{_GAP}?|1{_GAP})?\(?[2-9]\d\d\)?{_GAP}?[2-9]\d\d{_GAP}?\d{{4}}(?!\d)",
+    rf"{_FREE}[2-9]\d\d[-\u2011]\d{{4}}(?!-?\d)",
+    # France: 9 digits after the prefix
+    rf"{_FREE}(?:{_ABROAD}33{_GAP}?(?:\(0\){_GAP}?)?|\(?0)[1-9]\)?(?:{_GAP}?\d\d){{4}}(?!\d)",
+    # Spain: 9 digits, no trunk prefix
+    rf"{_FREE}(?:{_ABROAD}34{_GAP}?)?(?:[6-9]\d\d(?:(?:{_GAP}?\d\d){{3}}|(?:{_GAP}?\d{{3}}){{2}})|[89]\d{_GAP}\d{{3}}(?:{_GAP}\d\d){{2}})(?!\d)",
+    # Germany and others: an area code and one block, else any groups of 8 to 15 digits (9 to 12 with a trunk 0)
+    rf"{_ABROAD}[1-9]\d{{0,2}}{_GAP}(?:\(0\){_GAP}?)?\(?\d{{2,5}}\)?{_GAP}\d{{5,9}}(?:-\d{{1,4}})?(?!\d)",
+    rf"{_ABROAD}[1-9](?:{_GAP}?\(?\d\)?){{7,14}}(?<=\d\d)(?!\d)",
+    rf"{_FREE}\(?0[1-9]\d{{1,4}}\)?{_GAP}\d{{5,8}}(?:-\d{{1,4}})?(?!\d)",
+    rf"{_FREE}\(?0[1-9](?:\)?{_GAP}?\d){{7,10}}(?<=\d\d)(?!\d)",
+    # Three groups, whatever the prefix
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
+)
+# What a surrogate keeps of a phone number: the country code or the trunk 0.
+_PREFIX = re.compile(r"(?:\+|00 ?)(?:\d{1,3}(?=\D)|\d)|\(?0|")
+
 # Entities by type.  The named group ``v`` is what gets replaced.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -56,10 +81,11 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
     "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)|(?<![\w+])\+\d{8,15}(?!\d)",
+    "phone": rf"(?<![\w+])(?=[+(\d])(?:{'|'.join(_PHONES)})",
     "person": rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<person_v>{_NAME}(?:[ -]{_NAME}){{0,2}})",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
+_PHONE = re.compile(PATTERNS["phone"])
 # Texts with neither of these characters nor a form of address hold no entity.
 _HINT = re.compile(r"[0-9@=:]")
 
@@ -112,6 +138,10 @@ def _is_address(text: str) -> bool:
     return all(p == str(int(p)) and int(p) < 256 for p in parts) and parts[0] not in ("0", "127")
 
 
+def _is_phone(code: str, rest: str) -> bool:
+    return _PREFIX.match(code + rest)[0] == code and _PHONE.fullmatch(code + rest) is not None
+
+
 def _name_part(key: bytes, name: str) -> str:
     if name in _LISTS:
         _, names = _LISTS[name]
@@ -136,9 +166,9 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         return _walk(key, kind, value, _is_card)
     if kind == "ip":
         return _walk(key, kind, value, _is_address)
-    if kind == "phone" and value.startswith("+"):
-        code = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return code + same_format(key, kind + code, value[len(code) :])
+    if kind == "phone":
+        code = _PREFIX.match(value)[0]
+        return code + _walk(key, kind + code, value[len(code) :], lambda x: _is_phone(code, x))
     if kind == "person":
         return re.sub(_NAME, lambda m: _name_part(key, m[0]), value)
     return same_format(key, kind, value)

@@ -275,6 +275,21 @@ def test_surrogates():
     assert {surrogates.permute(key, "t", i, 77) for i in range(77)} == set(range(77))
 
 
+def test_phone_numbers_of_each_language():
+    # All numbers are made up.
+    phones = """+1 (212) 555-0100|(212) 555-0100|212-555-0100|212.555.0100|1-212-555-0100|2125550100|555-0100|+12125550100
+        +33 6 12 34 56 78|+33 (0)6 12 34 56 78|06 12 34 56 78|06.12.34.56.78|0612345678|06\u00a012\u00a034\u00a056\u00a078
+        +49 30 12345678|+49 (0)30 12345678|0171 2345678|0171/2345678|(030) 12345678|030 1234 5678|+49 171 234 56 78|01712345678
+        612 34 56 78|612 345 678|612345678|91 234 56 78|+34 612 34 56 78|+34 612345678|+44 20 7946 0958"""
+    for phone in re.split(r"\||\n\s*", phones):
+        done, n = surrogates.replace_entities(f"Call {phone}, or 12 others", b"test")
+        new = done.removeprefix("Call ").removesuffix(", or 12 others")
+        assert n == 1 and new != phone and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", phone), (phone, done)
+        assert surrogates.replace_entities(f"{phone} 2 times", b"test")[0] == f"{new} 2 times", phone
+    for other in ("01.02.2024 10:30", "2024-01-15 10:30:00", "15/06/2023 14 30", "1990-1995", "12 345", "3.14159265", "1700000000", "in 2024"):
+        assert surrogates.replace_entities(f"At {other}.", b"test") == (f"At {other}.", 0)
+
+
 def test_bpe_equals_the_library_on_odd_texts(spark, docs):
     library = Tokenizer.from_file(VOCABULARY)
     vocabulary = bpe.read_vocabulary(VOCABULARY)
