@@ -4,6 +4,8 @@ Every entity found in a text is rewritten by a keyed permutation of all
 values that have its format: digits stay digits, letters keep their case and
 script, separators stay.  One value always gets one surrogate, so mentions
 in different places still belong together, and two values never share one.
+A person is found after a form of address, and then wherever the text repeats
+one of the names.
 A candidate that is not a valid value of its type (an unusable address, a
 name from the wrong list) counts as a collision and is permuted again, which
 keeps the mapping one-to-one.  No table of entities is needed, so the work
@@ -45,7 +47,8 @@ GIVEN_NAMES = {
 TITLES = "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία Mr Herr Monsieur Señor Sr Господин Κύριος Dr Prof".split()
 
 _LISTS = {name: (key, names.split()) for key, names in GIVEN_NAMES.items() for name in names.split()}
-_NAME = r"[^\W\d_a-zа-яёα-ω][^\W\d_]+"
+_TITLE = rf"\b(?:{'|'.join(TITLES)})\b"
+_NAME = rf"(?!{_TITLE})[^\W\d_a-zß-öø-ÿа-яёά-ώ][^\W\d_]+"
 
 # Between the digit groups of a phone number.
 _GAP = r"(?: ?[-/\u2011] ?|[ .\u00a0\u202f])"
@@ -82,7 +85,7 @@ PATTERNS = {
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
     "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": rf"(?<![\w+])(?=[+(\d])(?:{'|'.join(_PHONES)})",
-    "person": rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<person_v>{_NAME}(?:[ -]{_NAME}){{0,2}})",
+    "person": rf"(?:{_TITLE}\.? )+(?P<person_v>{_NAME}(?:[ -]{_NAME}){{0,2}})",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 _PHONE = re.compile(PATTERNS["phone"])
@@ -174,20 +177,34 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     return same_format(key, kind, value)
 
 
+def _mentions(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Where names of the persons found stand again without a form of address."""
+    names = {name for start, end, kind in found if kind == "person" for name in re.findall(_NAME, text[start:end])}
+    if not names:
+        return []
+    name = f"(?:{'|'.join(sorted(names))})"
+    again, out, at = re.compile(rf"\b{name}(?:[ -]{name})*\b"), [], 0
+    for start, end, _ in [*found, (len(text), len(text), "")]:
+        out += [(*m.span(), "person") for m in again.finditer(text, at, start)]
+        at = end
+    return out
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with all entities replaced, and how many there were."""
     if not _HINT.search(text) and not any(title in text for title in TITLES):
         return text, 0
 
-    def swap(m: re.Match) -> str:
-        kind = m.lastgroup if m.lastgroup in PATTERNS else m.lastgroup.removesuffix("_v")
-        inner = f"{kind}_v"
-        if inner not in _ANY.groupindex:
-            return surrogate(key, kind, m[0])
-        start, end = (x - m.start() for x in m.span(inner))
-        return m[0][:start] + surrogate(key, kind, m[inner]) + m[0][end:]
-
-    return _ANY.subn(swap, text)
+    found = []
+    for m in _ANY.finditer(text):
+        kind = m.lastgroup.removesuffix("_v")
+        found.append((*m.span(f"{kind}_v" if f"{kind}_v" in _ANY.groupindex else kind), kind))
+    found = sorted(found + _mentions(text, found))
+    out, at = [], 0
+    for start, end, kind in found:
+        out += [text[at:start], surrogate(key, kind, text[start:end])]
+        at = end
+    return "".join(out) + text[at:], len(found)
 
 
 def pseudonymize(text: Column, key: str) -> Column:

@@ -275,6 +275,15 @@ def test_surrogates():
     assert {surrogates.permute(key, "t", i, 77) for i in range(77)} == set(range(77))
 
 
+def test_later_mentions_of_a_person():
+    # All names are made up.
+    text = "Mrs Anna Smith called. Later Smith wrote, Anna Smith's mail to Smithson. Herr Dr. Weber, Weber. Mme était là, était."
+    done, n = surrogates.replace_entities(text, b"test")
+    anna, smith, weber = (surrogates.surrogate(b"test", "person", x) for x in ("Anna", "Smith", "Weber"))
+    want = f"Mrs {anna} {smith} called. Later {smith} wrote, {anna} {smith}'s mail to Smithson. "
+    assert (done, n) == (want + f"Herr Dr. {weber}, {weber}. Mme était là, était.", 5)
+
+
 def test_phone_numbers_of_each_language():
     # All numbers are made up.
     phones = """+1 (212) 555-0100|(212) 555-0100|212-555-0100|212.555.0100|1-212-555-0100|2125550100|555-0100|+12125550100
