@@ -1,13 +1,13 @@
 """Personal data replaced by surrogates of the same type and format.
 
-Every entity found in a text is rewritten by a keyed permutation of all
-values that have its format: digits stay digits, letters keep their case and
+Every entity found in a text becomes the next one in a keyed circular order of
+all values that have its format, so none stays as it is: digits stay digits, letters keep their case and
 script, separators stay.  One value always gets one surrogate, so mentions
 in different places still belong together, and two values never share one.
 A person is found after a form of address, and then wherever the text repeats
 one of the names.
 A candidate that is not a valid value of its type (an unusable address, a
-name from the wrong list) counts as a collision and is permuted again, which
+name from the wrong list) counts as a collision and is passed over, which
 keeps the mapping one-to-one.  No table of entities is needed, so the work
 is one pass over the texts.
 """
@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import hmac
 import re
-from collections.abc import Callable
+import sys
+import unicodedata
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -28,6 +30,7 @@ ALPHABETS = (
     "0123456789",
     "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ",
     "àâäáãåèéêëìíîïòóôöõùúûüÿý", "ÀÂÄÁÃÅÈÉÊËÌÍÎÏÒÓÔÖÕÙÚÛÜÝ",
+    "άέήίόύώ", "ΆΈΉΊΌΎΏ", "ъь", "ЪЬ",
     "αεηιουω", "βγδζθκλμνξπρσςτφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
 )
@@ -93,38 +96,70 @@ _PHONE = re.compile(PATTERNS["phone"])
 _HINT = re.compile(r"[0-9@=:]")
 
 
-def permute(key: bytes, tweak: str, number: int, size: int) -> int:
-    """Keyed one-to-one map of 0 .. size-1 onto itself (Feistel rounds)."""
+def permute(key: bytes, tweak: str, number: int, size: int, back: bool = False) -> int:
+    """Keyed one-to-one map of 0 .. size-1 onto itself (Feistel rounds), or its inverse."""
     if size < 2:
         return number
     half = (max(2, (size - 1).bit_length()) + 1) // 2
     mask = (1 << half) - 1
+
+    def mix(r: int, part: int) -> int:
+        return int.from_bytes(hmac.digest(key, f"{tweak}/{size}/{r}/{part}".encode(), "sha256")) & mask
+
     while True:
         left, right = number >> half, number & mask
         for r in range(6):
-            digest = hmac.digest(key, f"{tweak}/{size}/{r}/{right}".encode(), "sha256")
-            left, right = right, left ^ (int.from_bytes(digest) & mask)
+            if back:
+                left, right = right ^ mix(5 - r, left), left
+            else:
+                left, right = right, left ^ mix(r, right)
         number = left << half | right
         if number < size:
             return number
 
 
-def same_format(key: bytes, kind: str, value: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
-    """Permute a value among all that have the same characters' kinds in the same places."""
-    places = [next((a for a in alphabets if c in a), c) for c in value]
+def next_in_order(key: bytes, tweak: str, number: int, size: int) -> int:
+    """The number after this one in a keyed circular order of 0 .. size-1."""
+    return permute(key, tweak, (permute(key, tweak, number, size) + 1) % size, size, back=True)
+
+
+@lru_cache(maxsize=None)
+def _letters_like(c: str) -> str:
+    """Letters of the same script and case, for those that no alphabet lists; other characters stay."""
+    if not c.isalpha():
+        return c
+
+    def sort(x: str) -> tuple:
+        return unicodedata.name(x, "").split(" ")[0], unicodedata.category(x), unicodedata.is_normalized("NFKC", x)
+
+    # Unicode gives most scripts blocks of 128; ideographs and syllables have many.
+    block = 1 << 16 if sort(c)[0] in ("CJK", "HANGUL") else 1 << 7
+    first = ord(c) // block * block
+    near = map(chr, range(first, min(first + block, sys.maxunicode + 1)))
+    return "".join(x for x in near if sort(x) == sort(c) and not any(x in a for a in ALPHABETS))
+
+
+def _next_choice(key: bytes, tweak: str, chosen: Sequence, places: Sequence[Sequence]) -> list:
+    """The next in order of all ways to choose one item for each place."""
     number, size = 0, 1
-    for c, alphabet in zip(value, places):
-        number, size = number * len(alphabet) + alphabet.index(c), size * len(alphabet)
-    number = permute(key, f"{kind}/{''.join(a[0] for a in places)}", number, size)
+    for item, items in zip(chosen, places):
+        number, size = number * len(items) + items.index(item), size * len(items)
+    number = next_in_order(key, tweak, number, size)
     out = []
-    for alphabet in reversed(places):
-        number, digit = divmod(number, len(alphabet))
-        out.append(alphabet[digit])
-    return "".join(reversed(out))
+    for items in reversed(places):
+        number, digit = divmod(number, len(items))
+        out.append(items[digit])
+    return out[::-1]
+
+
+def same_format(key: bytes, kind: str, value: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
+    """The next value among all that have the same characters' kinds in the same places."""
+    places = [next((a for a in alphabets if c in a), None) or _letters_like(c) for c in value]
+    return "".join(_next_choice(key, f"{kind}/{''.join(a[0] for a in places)}", value, places))
 
 
 def _walk(key: bytes, kind: str, value: str, valid: Callable[[str], bool], alphabets: tuple[str, ...] = ALPHABETS) -> str:
-    """Permute until the surrogate is as valid as the value (one-to-one among such values)."""
+    """The next value in order that is as valid as this one (one-to-one among such values)."""
     wanted, out = valid(value), same_format(key, kind, value, alphabets)
     while valid(out) != wanted:
         out = same_format(key, kind, out, alphabets)
@@ -141,6 +176,16 @@ def _is_address(text: str) -> bool:
     return all(p == str(int(p)) and int(p) < 256 for p in parts) and parts[0] not in ("0", "127")
 
 
+def _next_address(key: bytes, value: str) -> str:
+    """The next usable address whose parts have as many digits."""
+    parts = [int(p) for p in value.split(".")]
+    places = [(range(10), range(10, 100), range(100, 256))[len(str(p)) - 1] for p in parts]
+    while True:
+        parts = _next_choice(key, f"ip/{[x[0] for x in places]}", parts, places)
+        if _is_address(out := ".".join(map(str, parts))):
+            return out
+
+
 def _is_phone(code: str, rest: str) -> bool:
     return _PREFIX.match(code + rest)[0] == code and _PHONE.fullmatch(code + rest) is not None
 
@@ -148,7 +193,7 @@ def _is_phone(code: str, rest: str) -> bool:
 def _name_part(key: bytes, name: str) -> str:
     if name in _LISTS:
         _, names = _LISTS[name]
-        return names[permute(key, "given/" + names[0], names.index(name), len(names))]
+        return names[next_in_order(key, "given/" + names[0], names.index(name), len(names))]
     return _walk(key, "name", name, lambda x: x in _LISTS)
 
 
@@ -168,7 +213,7 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     if kind == "card":
         return _walk(key, kind, value, _is_card)
     if kind == "ip":
-        return _walk(key, kind, value, _is_address)
+        return _next_address(key, value) if _is_address(value) else _walk(key, kind, value, _is_address)
     if kind == "phone":
         code = _PREFIX.match(value)[0]
         return code + _walk(key, kind + code, value[len(code) :], lambda x: _is_phone(code, x))

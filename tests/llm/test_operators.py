@@ -284,6 +284,16 @@ def test_later_mentions_of_a_person():
     assert (done, n) == (want + f"Herr Dr. {weber}, {weber}. Mme était là, était.", 5)
 
 
+def test_no_name_stays():
+    names = [n for listed in surrogates.GIVEN_NAMES.values() for n in listed.split()]
+    # Made-up persons in scripts without a list of names.
+    names += ["王小明", "محمد", "כהן", "김민준", "さくら", "สมชาย", "Žž", "Øß"]
+    for key in (b"a", b"b", b"c", b"d"):
+        new = [surrogates.surrogate(key, "person", n) for n in names]
+        assert len(set(new)) == len(names) and not [n for n, x in zip(names, new) if n == x]
+        assert all(surrogates.replace_entities(f"Dr {n}", key) == (f"Dr {x}", 1) for n, x in zip(names, new))
+
+
 def test_phone_numbers_of_each_language():
     # All numbers are made up.
     phones = """+1 (212) 555-0100|(212) 555-0100|212-555-0100|212.555.0100|1-212-555-0100|2125550100|555-0100|+12125550100
