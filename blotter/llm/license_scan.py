@@ -39,6 +39,9 @@ NOTICES = {
 }
 # One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 10
+# Words that tell one licence from another, and the edits allowed in them.  A
+# single edit turns a name of three letters into another word.
+NAMES = {"mit": 0, "apache": 1, "lesser": 1, "mozilla": 1}
 
 RESULT = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -54,6 +57,20 @@ class Notice:
     pieces: list[tuple[int, bytes]]
     parts: list[bytes]
     pattern: regex.Pattern
+    names: list[regex.Pattern]
+
+
+def _compile_name(words: list[str], at: int) -> regex.Pattern:
+    """The name at a place of a notice, alone or run together with a word beside it.
+
+    Two letters that changed places count as one edit.
+    """
+    name, edits = words[at], NAMES[words[at]]
+    swapped = [name[:i] + name[i + 1] + name[i] + name[i + 2 :] for i in range(len(name) - 1)] if edits else []
+    before = "".join(f"|(?<={w})" for w in words[max(0, at - 1) : at])
+    after = "".join(f"|(?={w})" for w in words[at + 1 : at + 2])
+    forms = "|".join([f"(?:{name}){{e<={edits}}}", *swapped])
+    return regex.compile(f"(?:(?<![^ ]){before})(?:{forms})(?:(?![^ ]){after})".encode())
 
 
 def compile_notice(text: str, label: str) -> Notice:
@@ -63,7 +80,9 @@ def compile_notice(text: str, label: str) -> Notice:
     pieces = [(a, raw[a:b]) for a, b in zip(cuts, cuts[1:])]
     pattern = regex.compile(rb"(?b)(?:" + regex.escape(raw) + rb"){e<=%d}" % edits)
     parts = [raw[i : i + 4] for i in range(0, len(raw) - 3, 4)]
-    return Notice(label, raw, edits, pieces, parts, pattern)
+    words = text.split()
+    names = [_compile_name(words, i) for i, word in enumerate(words) if word in NAMES]
+    return Notice(label, raw, edits, pieces, parts, pattern, names)
 
 
 def _may_hold(notice: Notice, window: bytes) -> bool:
@@ -114,7 +133,7 @@ def _fuzzy_spans(plain: bytes, bounds: np.ndarray, notices: list[Notice], seeds)
             if not _may_hold(notice, plain[start:end]):
                 continue
             m = notice.pattern.search(plain, start, end)
-            if m:
+            if m and all(name.search(m[0]) for name in notice.names):
                 span = (notice.label, m.start() - int(bounds[text]), m.end() - int(bounds[text]))
                 found.setdefault(text, {})[span] = (sum(m.fuzzy_counts), len(notice.text))
                 done[text] = m.end()

@@ -74,6 +74,24 @@ def test_licence_labels(spark):
         assert (got[i].n_base, got[i].first_word, got[i].labels, got[i].score) == (0, None, "", 0.0)
 
 
+def scan_licences(texts):
+    notices = [license_scan.compile_notice(t, label) for t, label in license_scan.NOTICES.items()]
+    return license_scan.scan_texts(pa.array(texts), license_scan.PHRASES, notices).to_pylist()
+
+
+def test_edits_never_replace_the_name_of_a_licence():
+    # Made-up notices, some misspelled.
+    others = [f"released under the {name} license" for name in ("bsd", "isc", "gpl", "new", "bit")]
+    others += ["subject to the terms of the common public license", "subject to the terms of the apple public license"]
+    assert [r["labels"] for r in scan_licences(others)] == [""] * len(others)
+    near = {
+        "relesed under teh mit license": "mit", "released under themit license": "mit", "released under the mit licence": "mit",
+        "licensed under the apahce license version 2.0": "apache", "licensed under the apach license version 2.0": "apache",
+        "gnu leser general public license": "gpl,lgpl", "subject to the terms of the mozila public licence": "mpl",
+    }
+    assert [r["labels"] for r in scan_licences(list(near))] == list(near.values())
+
+
 def test_quality_measures(docs):
     got = by_id(quality_rules.quality_report(docs))
     assert len(got) == len(TEXTS) + 1
