@@ -12,6 +12,7 @@ digits, letters and non-ASCII characters, everything between them one space.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from dataclasses import dataclass
 
 import ahocorasick
@@ -126,17 +127,20 @@ def _fuzzy_spans(plain: bytes, bounds: np.ndarray, notices: list[Notice], seeds)
             end = min(int(bounds[text + 1]), at - offset + len(notices[k].text) + notices[k].edits)
             windows_of[k].add((text, start, end))
     for notice, windows in zip(notices, windows_of):
-        done: dict[int, int] = {}
-        for text, start, end in sorted(windows):
-            if start < done.get(text, -1):
-                continue  # inside the notice that was just found
-            if not _may_hold(notice, plain[start:end]):
+        matches = set()
+        for text, start, end in windows:
+            if _may_hold(notice, plain[start:end]):
+                m = notice.pattern.search(plain, start, end)
+                if m and all(name.search(m[0]) for name in notice.names):
+                    matches.add((sum(m.fuzzy_counts), m.start(), m.end(), text))
+        taken: list[tuple[int, int]] = []
+        for edits, start, end, text in sorted(matches):  # of matches that overlap, the closest counts
+            i = bisect(taken, (start, end))
+            if (i and taken[i - 1][1] > start) or (i < len(taken) and taken[i][0] < end):
                 continue
-            m = notice.pattern.search(plain, start, end)
-            if m and all(name.search(m[0]) for name in notice.names):
-                span = (notice.label, m.start() - int(bounds[text]), m.end() - int(bounds[text]))
-                found.setdefault(text, {})[span] = (sum(m.fuzzy_counts), len(notice.text))
-                done[text] = m.end()
+            taken.insert(i, (start, end))
+            first = int(bounds[text])
+            found.setdefault(text, {})[notice.label, start - first, end - first] = (edits, len(notice.text))
     return found
 
 

@@ -92,6 +92,15 @@ def test_edits_never_replace_the_name_of_a_licence():
     assert [r["labels"] for r in scan_licences(list(near))] == list(near.values())
 
 
+def test_every_repeat_of_a_notice_has_a_span():
+    # Made-up notices; the first of the last text is misspelled.
+    line = "released under the mit license"
+    for texts, edits in (([line] * 5, [0] * 5), (["relesed under teh mit license", line, line], [3, 0, 0])):
+        starts = [sum(len(t) + 1 for t in texts[:i]) for i in range(len(texts))]
+        [row] = scan_licences(["\n".join(texts)])
+        assert [(s["start"], s["end"], s["edits"]) for s in row["spans"]] == [(a, a + len(t), e) for a, t, e in zip(starts, texts, edits)]
+
+
 def test_quality_measures(docs):
     got = by_id(quality_rules.quality_report(docs))
     assert len(got) == len(TEXTS) + 1
