@@ -21,8 +21,6 @@ from blotter.llm.scratch import Scratch
 from blotter.llm.words import NOT_BLANK, find_words, hash_words, per_text, shingles, text_blocks
 
 BUCKET_BITS = 14
-# Documents that stand for the target, at most.
-TARGET_DOCUMENTS = 20_000
 # Rows that one step of the search for the k-th largest key may bring to the driver.
 KEYS_TO_SORT = 10_000
 
@@ -110,18 +108,16 @@ def resample(
 ) -> DataFrame:
     """Per document: its id, ``log_weight`` and whether it is in the sample (``kept``).
 
-    ``target_ids`` holds ids of documents that represent the target; at most
-    ``TARGET_DOCUMENTS`` of them are used.  ``share`` of all documents are
-    kept.  The noise depends on the id and text alone, so a run is repeatable; equal
+    ``target_ids`` holds the ids of all documents that represent the target.
+    ``share`` of all documents are kept.  The noise depends on the id and text alone, so a run is repeatable; equal
     rows have equal keys and are kept or left together.  A null text has no
     words and weight 0.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
-    ids = target_ids.select(F.col(id_column).alias("_id")).dropna().distinct()
-    ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(TARGET_DOCUMENTS).withColumn("_target", F.lit(True))
+    ids = target_ids.select(F.col(id_column).alias("_id")).dropna().distinct().withColumn("_target", F.lit(True))
     source = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
-    marked = source.join(F.broadcast(ids), "_id", "left")  # at most TARGET_DOCUMENTS rows
+    marked = source.join(ids, "_id", "left")
     ratios = log_ratios(ngram_counts(marked.select("_text", F.coalesce("_target", F.lit(False)))))
     uniform = (F.pmod(F.xxhash64("_id", F.length("_text"), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     gumbel = -F.log(-F.log(uniform))

@@ -238,6 +238,16 @@ def test_resampling_prefers_the_target(spark):
     assert len(got) == 200 and sum(r.doc_id % 2 for r in got) == 200
 
 
+def test_the_whole_target_counts(spark, monkeypatch):
+    seen = []
+    count = importance_sampling.ngram_counts
+    monkeypatch.setattr(importance_sampling, "ngram_counts", lambda texts: seen.append(count(texts)) or seen[0])
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    importance_sampling.resample(docs, docs.where("doc_id < 25000").select("doc_id"), 0.5)
+    # Each text counts twice: as a word, and as the short pair at its end.
+    assert seen[0].sum(axis=1).tolist() == [60_000, 50_000]
+
+
 def test_kth_largest(spark, monkeypatch):
     monkeypatch.setattr(importance_sampling, "KEYS_TO_SORT", 5)
     values = [random.Random(3).gauss(0, 1) for _ in range(2000)] + [0.25] * 500
