@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.words import text_blocks
@@ -180,14 +180,19 @@ def pooled_probabilities(net: Network, texts: pa.Array, lanes: int = 4096) -> np
 
 
 def fit_language_network(labelled: DataFrame, text: str = "text", language: str = "lang", limit: int = TRAINING_TEXTS) -> Network:
-    """Learn from at most ``limit`` rows with a text and a language, picked by a hash of the text."""
-    rows = (
-        labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"))
-        .dropna()
-        .orderBy(F.xxhash64("text"), "text", "lang")
-        .limit(limit)
-        .toArrow()
-    )
+    """Learn from at most ``limit`` different texts, equally many of each language.
+
+    Languages take turns, so one with few texts leaves its places to the
+    others.  Within a language a hash of the text decides.
+    """
+    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    # Hashes stand for the texts until the sample is known, so that few texts move.
+    picked = rows.select("lang", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= limit)
+    picked = picked.orderBy("turn", "lang").limit(limit).select("lang", "hash")
+    sample = rows.join(F.broadcast(picked), ["lang", "hash"]).distinct()  # at most ``limit`` rows picked
+    rows = sample.orderBy("hash", "text", "lang").toArrow()
     return train_network([t.encode() for t in rows["text"].to_pylist()], rows["lang"].to_pylist())
 
 

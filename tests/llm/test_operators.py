@@ -283,6 +283,16 @@ def test_language_network_learns_and_gradients_match():
     assert found[:2].argmax(axis=1).tolist() == [0, 1] and found[2].sum() == 0
 
 
+def test_language_sample_has_different_texts_of_each_language(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train_network", lambda texts, labels: list(zip(texts, labels)))
+    rows = [(f"copy {i % 3}", "a") for i in range(3000)] + [(f"text {i}", "b") for i in range(500)] + [(f"text {i}", "c") for i in range(50)]
+    docs = spark.createDataFrame([*rows, (None, "a"), ("no language", None)], "text string, lang string").repartition(4)
+    got = language_id.fit_language_network(docs, limit=43)
+    assert len(got) == len(set(got)) == 43
+    assert collections.Counter(label for _, label in got) == {"a": 3, "b": 20, "c": 20}
+    assert got == language_id.fit_language_network(docs.repartition(3), limit=43)
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(9)
     make = lambda bad: " ".join(words(rng, 60) + (["rotten"] if bad else []) + words(rng, 60))
