@@ -14,4 +14,7 @@ else in the library imports this package.
 * ``surrogates``          -- personal data replaced by keyed surrogates
 * ``toxicity``            -- sparse toxicity scorer
 * ``bpe``                 -- byte-level BPE encoding and decoding
+* ``filter_audit``        -- what filters remove, in every order of them
+* ``prefix_trie``         -- conversations merged by their common beginnings
+* ``packing``             -- documents packed into training windows
 """

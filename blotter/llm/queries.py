@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, decontamination, importance_sampling, language_id, license_scan
-from blotter.llm import near_duplicates, quality_rules, surrogates, toxicity, warc
+from blotter.llm import bpe, decontamination, filter_audit, importance_sampling, language_id, license_scan
+from blotter.llm import near_duplicates, packing, quality_rules, surrogates, toxicity, warc
 from blotter.llm.scratch import Scratch
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,9 +28,9 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
-def vocabulary() -> str:
-    """The tokenizer in the folder that the environment names."""
-    return bpe.read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
+def vocabulary(name: str = VOCABULARY_FILE) -> str:
+    """A tokenizer in the folder that the environment names."""
+    return bpe.read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/{name}")
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -118,3 +119,37 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per source, for each order in which they can run.
+
+    Shows which filters do the same work, which could go, and what each costs in
+    documents labelled as good.  A null text or source counts as empty.
+    """
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    measured = docs.select(
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("part"),
+        filter_audit.text_facts(F.col("text")).alias("facts"),
+        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
+    ).join(labels, "doc_id", "left")
+    marked = filter_audit.mark_repeats(Scratch(spark).write(measured, "text-facts"), "digest", "doc_id", "repeat")
+    failures = {
+        "A": F.col("facts.n_words") < 200,
+        "B": 100 * F.col("facts.n_distinct") < 50 * F.col("facts.n_words"),
+        "C": 100 * F.col("facts.n_capitals") > 2 * F.col("facts.n_chars"),
+        "D": F.col("facts.n_symbols") > 0,
+        "E": F.col("repeat"),
+    }
+    failed = marked.select("part", "good", "toxic", filter_audit.failed_set(failures).alias("failed"))
+    return filter_audit.filter_interactions(failed, "".join(failures), outcomes=("good", "toxic"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training windows, with a checksum of its tokens."""
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"), vocabulary(WORD_VOCABULARY_FILE))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -8,6 +8,7 @@ array operations and memory stays bounded by a block (or one long text).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -160,3 +161,18 @@ def per_text(reduce: np.ufunc, values: np.ndarray, bounds: np.ndarray, empty=0)
     if len(full):
         out[full] = reduce.reduceat(values, bounds[full])
     return out
+
+
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces_at_blanks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Cut a long text at blanks, so that the words of a piece fit in memory."""
+    at = 0
+    while len(text) - at > size:
+        blank = _BLANK.search(text, at + size)
+        if blank is None:
+            break
+        yield text[at : blank.start()]
+        at = blank.end()
+    yield text[at:]
