@@ -21,6 +21,8 @@ from blotter.llm.scratch import Scratch
 from blotter.llm.words import NOT_BLANK, find_words, hash_words, per_text, shingles, text_blocks
 
 BUCKET_BITS = 14
+# Labelled documents that the target's model is fitted on, about; each task gets their ids.
+TARGET_DOCUMENTS = 100_000
 # Rows that one step of the search for the k-th largest key may bring to the driver.
 KEYS_TO_SORT = 10_000
 
@@ -105,19 +107,25 @@ def kth_largest(keys: DataFrame, column: str, k: int) -> float:
 
 def resample(
     docs: DataFrame, target_ids: DataFrame, share: float, id_column: str = "doc_id", text: str = "text", seed: int = 7,
+    target_documents: int = TARGET_DOCUMENTS,
 ) -> DataFrame:
     """Per document: its id, ``log_weight`` and whether it is in the sample (``kept``).
 
-    ``target_ids`` holds the ids of all documents that represent the target.
-    ``share`` of all documents are kept.  The noise depends on the id and text alone, so a run is repeatable; equal
-    rows have equal keys and are kept or left together.  A null text has no
-    words and weight 0.
+    ``target_ids`` holds the ids of documents that represent the target.  Of more
+    than ``target_documents``, about so many are chosen by a hash of their id to
+    fit the target's model; the raw model counts all documents.  ``share`` of
+    all documents are kept.  The noise depends on the id and text alone, so a
+    run is repeatable; equal rows have equal keys and are kept or left
+    together.  A null text has no words and weight 0.  Documents with a null id
+    are weighed and drawn like others, but never represent the target.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
-    ids = target_ids.select(F.col(id_column).alias("_id")).dropna().distinct().withColumn("_target", F.lit(True))
+    ids = target_ids.select(F.col(id_column).alias("_id")).dropna().distinct()
+    chosen = min(1.0, target_documents / max(1, ids.count()))
+    ids = ids.where(F.pmod(F.xxhash64("_id", F.lit("target")), F.lit(1 << 32)) < chosen * (1 << 32)).withColumn("_target", F.lit(True))
     source = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
-    marked = source.join(ids, "_id", "left")
+    marked = source.join(F.broadcast(ids), "_id", "left")
     ratios = log_ratios(ngram_counts(marked.select("_text", F.coalesce("_target", F.lit(False)))))
     uniform = (F.pmod(F.xxhash64("_id", F.length("_text"), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     gumbel = -F.log(-F.log(uniform))

@@ -192,9 +192,8 @@ def prefix_trie(conversations: DataFrame, container_paths: int = CONTAINER_PATHS
     """
     scratch = Scratch(conversations.sparkSession)
     none = F.lit(None)
-    open_paths = scratch.write(_different_paths(conversations), "paths").select(
-        "*", F.lit("").alias("container"), F.lit(-1).alias("above"), none.cast("string").alias("head"), none.cast("long").alias("parent_id")
-    )
+    start = {"container": F.lit(""), "above": F.lit(-1), "head": none.cast("string"), "parent_id": none.cast("long")}
+    open_paths = scratch.write(_different_paths(conversations).withColumns(start), "paths")
     closed, heads, ended = [], [], []
     while True:
         sizes = open_paths.groupBy("container").agg(

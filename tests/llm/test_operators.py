@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from blotter.llm import bpe, components, decontamination, importance_sampling, language_id, license_scan
 from blotter.llm import near_duplicates, quality_rules, surrogates, toxicity, warc
 from blotter.llm.scratch import Scratch
+from blotter.llm.words import text_blocks
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SYLLABLES = "ka lo mi tu re so ne va pi do".split()
@@ -246,6 +247,25 @@ def test_the_whole_target_counts(spark, monkeypatch):
     importance_sampling.resample(docs, docs.where("doc_id < 25000").select("doc_id"), 0.5)
     # Each text counts twice: as a word, and as the short pair at its end.
     assert seen[0].sum(axis=1).tolist() == [60_000, 50_000]
+    del seen[0]
+    importance_sampling.resample(docs, docs.where("doc_id < 25000").select("doc_id"), 0.5, target_documents=5000)
+    raw, target = seen[0].sum(axis=1)
+    assert raw == 60_000 and abs(target - 10_000) < 600
+
+
+def test_weights_equal_a_model_counted_in_memory(spark):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, rng.randint(0, 30))) for _ in range(60)] + [None, "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = by_id(importance_sampling.resample(docs, docs.where("doc_id < 20").select("doc_id"), 0.5))
+    buckets = lambda text: [int(b) for block in text_blocks(pa.array([text], pa.string())) for found, _ in importance_sampling._ngrams(block) for b in found]
+    parts = [buckets(t) for t in texts]
+    assert [len(p) for p in parts] == [2 * n - 1 if n > 1 else 2 * n for n in (len(split(t)) for t in texts)]
+    raw = collections.Counter(g for p in parts for g in p)
+    target = collections.Counter(g for p in parts[:20] for g in p)
+    log = lambda counts, g: np.log((counts[g] + 1) / (counts.total() + (1 << importance_sampling.BUCKET_BITS)))
+    for i, p in enumerate(parts):
+        assert abs(got[i].log_weight - sum(log(target, g) - log(raw, g) for g in p)) < 1e-9
 
 
 def test_kth_largest(spark, monkeypatch):
