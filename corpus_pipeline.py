@@ -32,9 +32,11 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-identical ones.
 
-    Of rows that are equal in id and text, one stays.
+    Documents are compared by their word pairs, since a few changed words spoil
+    most longer runs of a short text.  Of rows that are equal in id and text, one
+    stays.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
+    groups = near_duplicates.near_duplicate_groups(docs, words=2)
     ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     once = docs.join(ids.where("NOT kept OR n > 1").select("doc_id"), "doc_id", "left_anti")
     repeated = docs.join(ids.where("kept AND n > 1").select("doc_id"), "doc_id", "left_semi")
