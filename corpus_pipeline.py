@@ -38,9 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     groups = near_duplicates.near_duplicate_groups(docs, words=2)
     ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    once = docs.join(ids.where("NOT kept OR n > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where("kept AND n > 1").select("doc_id"), "doc_id", "left_semi")
-    return once.select(*docs.columns).unionByName(repeated.select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    # Both sides grow with the corpus, so they are merged at every size.
+    gone = ids.where("NOT kept OR n > 1").select("doc_id").hint("merge")
+    once = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    repeated = ids.where("kept AND n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
