@@ -41,11 +41,15 @@ def make_clusterer(algorithm: str, k: int, seed: int):
 
 @dataclass
 class FittedClustering:
-    """A fitted model with its centres in stable order."""
+    """A fitted model with its centres in stable order.
+
+    Without training points there is no model and no centre, and no point is
+    assigned.
+    """
 
     algorithm: str
     k: int
-    model: object
+    model: object | None
     centers: list[tuple[float, float]]  # renumbered: index = cluster number
     order: list[int]  # order[raw] = renumbered cluster
 
@@ -61,6 +65,9 @@ class FittedClustering:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster`` (renumbered), ``center_x`` and ``center_y``."""
+        if self.model is None:
+            none = {"cluster": "int", "center_x": "double", "center_y": "double"}
+            return points.where("false").withColumns({c: F.lit(None).cast(t) for c, t in none.items()})
         raw = self.model.transform(points)
         cluster = F.element_at(F.array(*[F.lit(o) for o in self.order]),
                                F.col("_raw_cluster").cast("int") + 1)

@@ -11,6 +11,7 @@ kept, so the chosen models are not refitted.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -107,11 +108,16 @@ def run_sweep(split: SplitPoints, seed: int = CLUSTER_SEED, parallelism: int = S
     The fits are independent and seeded, so they run concurrently from a
     small thread pool (as Spark ML's tuning does with ``parallelism``): each
     fit is a chain of short jobs, and overlapping them keeps the cluster busy.
+    Where fewer than two clusters are used, as when all points coincide or
+    there are none, the score is None.
     """
     grid = [(algorithm, k) for algorithm in ALGORITHMS for k in K_RANGE]
+    nothing = split.train.isEmpty()
 
     def fit_and_score(cell: tuple[str, int]) -> tuple[FittedClustering, float | None]:
         algorithm, k = cell
+        if nothing:
+            return FittedClustering(algorithm, k, None, [], []), None
         fitted = FittedClustering.fit(algorithm, k, seed, split.train)
         return fitted, silhouette(fitted.assign(split.test))
 
@@ -119,16 +125,10 @@ def run_sweep(split: SplitPoints, seed: int = CLUSTER_SEED, parallelism: int = S
         results = list(pool.map(fit_and_score, grid))
     sweep = Sweep()
     for algorithm in ALGORITHMS:
-        best: tuple[float, FittedClustering] | None = None
-        for (a, k), (fitted, score) in zip(grid, results):
-            if a != algorithm:
-                continue
-            sweep.scores.append((algorithm, k, score))
-            if score is not None and (best is None or score > best[0]):
-                best = (score, fitted)
-        if best is None:
-            raise RuntimeError(f"no k gave two or more clusters for {algorithm}")
-        sweep.chosen[algorithm] = best[1]
+        own = [(fitted, score) for (a, _), (fitted, score) in zip(grid, results) if a == algorithm]
+        sweep.scores += [(algorithm, fitted.k, score) for fitted, score in own]
+        # The first of equally good ones; without any score that is the smallest k.
+        sweep.chosen[algorithm] = max(own, key=lambda r: -math.inf if r[1] is None else r[1])[0]
     return sweep
 
 

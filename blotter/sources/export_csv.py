@@ -12,6 +12,8 @@ each to its declared type; a value that does not convert becomes NULL.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,30 +61,49 @@ def read_export_csv(
 ) -> DataFrame:
     """Typed columns of export CSV files, bound by header name.
 
-    ``columns`` picks a subset (a column absent from the files is NULL);
+    ``columns`` picks a subset (a column absent from a file is NULL);
     ``skip_initial_space`` drops spaces after each delimiter, as written by
     extracts with ``", "`` between fields.  ``multi_line`` allows line breaks
-    inside quoted fields; each file is then read by one task.  All files of a
-    folder must have the same header.
+    inside quoted fields; each file is then read by one task.  Files of a
+    folder may have different headers: each is bound by its own.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", str(multi_line).lower())
-        .option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", str(skip_initial_space).lower())
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    named = normalize_columns(raw)
     wanted = list(columns) if columns is not None else [f.name for f in schema.fields]
     types = {f.name: f.dataType for f in schema.fields}
-    out = []
-    for name in wanted:
-        data_type = types.get(name, T.StringType())
-        if name in named.columns:
-            out.append(_typed(F.col(f"`{name}`"), data_type).alias(name))
-        else:
-            out.append(F.lit(None).cast(data_type).alias(name))
-    return named.select(*out)
+    parts = []
+    for files in _files_by_header(spark, path):
+        raw = (
+            spark.read.option("header", "true")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", str(multi_line).lower())
+            .option("inferSchema", "false")
+            .option("ignoreLeadingWhiteSpace", str(skip_initial_space).lower())
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(files)
+        )
+        named = normalize_columns(raw)
+        fields = {}
+        for name in wanted:
+            data_type = types.get(name, T.StringType())
+            known = name in named.columns
+            fields[name] = _typed(F.col(f"`{name}`"), data_type) if known else F.lit(None).cast(data_type)
+        parts.append(named.select(*[c.alias(name) for name, c in fields.items()]))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in wanted]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, those with equal first lines together; empty files are left out.
+
+    Only each file's first line reaches the driver.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    first = lines.where("block = 0 AND trim(value) <> ''").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        files.setdefault(row["header"], []).append(unquote(row["file"]))
+    return list(files.values())

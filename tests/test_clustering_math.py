@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from blotter.operators.clustering import point_silhouettes
+from blotter.plans import clustering
 
 
 def brute_force(points):
@@ -55,3 +56,11 @@ def test_matches_brute_force_and_evaluator(spark):
 def test_single_group_scores_null(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (1, 1.0, 1.0)], "g int, x double, y double")
     assert point_silhouettes(df, "g").where(F.col("silhouette").isNotNull()).count() == 0
+
+
+def test_coinciding_or_missing_points_have_no_score(spark):
+    schema = "id long, x_coordinate double, y_coordinate double"
+    one_place = spark.createDataFrame([(i, 5.0, 7.0) for i in range(60)], schema)
+    for rows in (one_place, one_place.where("false")):
+        scores = clustering.select_clusters(rows, f"one-place-{rows.isEmpty()}").collect()
+        assert len(scores) == 8 and all(r.silhouette is None and r.chosen == (r.k == 4) for r in scores)

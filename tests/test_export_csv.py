@@ -35,3 +35,15 @@ def test_normalize_and_rename(spark):
     df = spark.createDataFrame([(1, 2)], "`Primary Type` int, `X Coordinate` int")
     assert normalize_columns(df).columns == ["primary_type", "x_coordinate"]
     assert rename_columns(normalize_columns(df), {"x_coordinate": "xcoord"}).columns == ["primary_type", "xcoord"]
+
+
+def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, scratch_dir):
+    # Made-up files: other columns and another order, and a space and a percent sign in a name.
+    write(f"{scratch_dir}/c/part 1%.csv", "ID,Beat,Primary Type\n1,0111,THEFT\n")
+    write(f"{scratch_dir}/c/part2.csv", ",Primary Type,ID,Ward\n0,ARSON,2,3.0\n")
+    write(f"{scratch_dir}/c/part3.csv", "ID,Beat,Primary Type\n3,0420,BATTERY\n")
+    write(f"{scratch_dir}/c/empty.csv", "")
+    rows = read_export_csv(spark, f"{scratch_dir}/c").select("id", "primary_type", "beat", "ward").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[0]) == [(1, "THEFT", 111, None), (2, "ARSON", None, 3), (3, "BATTERY", 420, None)]
+    write(f"{scratch_dir}/d/empty.csv", "")
+    assert read_export_csv(spark, f"{scratch_dir}/d", columns=["id", "beat"]).count() == 0
