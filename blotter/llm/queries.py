@@ -7,6 +7,7 @@ Each takes ``(spark, data_dir)`` and works on all rows and whole texts of
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,10 @@ def vocabulary(name: str = VOCABULARY_FILE) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind surrogates, from the session's settings."""
-    return spark.conf.get("blotter.surrogate.key", "blotter")
+    """The secret behind surrogates: the session's setting, else a random one for the session."""
+    if not spark.conf.get("blotter.surrogate.key", None):
+        spark.conf.set("blotter.surrogate.key", secrets.token_hex(32))
+    return spark.conf.get("blotter.surrogate.key")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Every entity found in a text becomes the next one in a keyed circular order of
 all values that have its format, so none stays as it is: digits stay digits, letters keep their case and
 script, separators stay.  One value always gets one surrogate, so mentions
 in different places still belong together, and two values never share one.
-A person is found after a form of address, and then wherever the text repeats
-one of the names.
+A person is found after a form of address, or by a listed given name before
+a family name, and then wherever the text repeats one of the names.
 A candidate that is not a valid value of its type (an unusable address, a
 name from the wrong list) counts as a collision and is passed over, which
 keeps the mapping one-to-one.  No table of entities is needed, so the work
@@ -35,12 +35,17 @@ ALPHABETS = (
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
 )
 HEX = ("0123456789abcdef",)
+UPPER_HEX = ("0123456789ABCDEF",)
 CODE = ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",)
 
 # Given names by gender and script; a surrogate comes from the same list.
 GIVEN_NAMES = {
-    ("female", "latin"): "Alice Anna Carmen Clara Elena Emma Ingrid Julia Laura Lucie Maria Marie Nora Olivia Sarah Sofia",
-    ("male", "latin"): "Adam Carlos Daniel David Felix Henri Jacob James John Lucas Marco Martin Paul Peter Thomas Victor",
+    ("female", "latin"): "Agnes Alice Amelia Anna Barbara Camille Carmen Catherine Charlotte Clara Elena Elizabeth Emily Emma "
+    "Eva Hannah Helen Ingrid Isabel Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucie Margaret Maria Marie Mary Monika "
+    "Nora Olivia Patricia Petra Sabine Sarah Sofia Sophie Susan Teresa Ursula",
+    ("male", "latin"): "Adam Alexander Andreas Anthony Antonio Carlos Charles Christopher Daniel David Edward Felix Frank "
+    "George Henri Hans Jacob James Javier Jean John Joseph Juan Klaus Lucas Manuel Marco Mark Martin Matthew Michael Miguel Oliver "
+    "Paul Peter Philippe Pierre Richard Robert Stefan Steven Thomas Victor William Wolfgang",
     ("female", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Ольга Софья",
     ("male", "cyrillic"): "Антон Борис Виктор Иван Олег Павел Пётр Сергей",
     ("female", "greek"): "Άννα Ελένη Ειρήνη Ζωή Κατερίνα Μαρία Σοφία",
@@ -48,10 +53,12 @@ GIVEN_NAMES = {
 }
 # Forms of address that come before a name; they stay as they are.
 TITLES = "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία Mr Herr Monsieur Señor Sr Господин Κύριος Dr Prof".split()
+# Offices that a form of address can stand before; they are no names.
+OFFICES = "President Chairman Chairwoman Chair Speaker Chancellor Minister Secretary Director Judge Mayor Ambassador".split()
 
 _LISTS = {name: (key, names.split()) for key, names in GIVEN_NAMES.items() for name in names.split()}
 _TITLE = rf"\b(?:{'|'.join(TITLES)})\b"
-_NAME = rf"(?!{_TITLE})[^\W\d_a-zß-öø-ÿа-яёά-ώ][^\W\d_]+"
+_NAME = rf"(?!{_TITLE}|\b(?:{'|'.join(OFFICES)})\b)[^\W\d_a-zß-öø-ÿа-яёά-ώ][^\W\d_]+"
 
 # Between the digit groups of a phone number.
 _GAP = r"(?: ?[-/\u2011] ?|[ .\u00a0\u202f])"
@@ -80,15 +87,20 @@ _PREFIX = re.compile(r"(?:\+|00 ?)(?:\d{1,3}(?=\D)|\d)|\(?0|")
 
 # Entities by type.  The named group ``v`` is what gets replaced.
 PATTERNS = {
+    # Numbers of books and orders name no person; they are found first and stay.
+    "other": r"(?i:\b(?:isbn|issn)(?:-1[03])?:? ?[\dx][\dx -]*[\dx]\b|\b(?:order|invoice)(?: (?:no\.?|number|id))?[ :#]{1,2}[\d-]*\d(?![\d.]*\d))",
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b)\s*[=:]\s*[\"']?(?P<secret_v>[^\s\"']{6,})",
     "access_key": r"\bA[KS]IA[0-9A-Z]{16}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "ipv6": r"(?<![\w:.])(?=[a-zA-Z:]*\d)(?i:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){1,6})(?![\w:])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
     "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": rf"(?<![\w+])(?=[+(\d])(?:{'|'.join(_PHONES)})",
     "person": rf"(?:{_TITLE}\.? )+(?P<person_v>{_NAME}(?:[ -]{_NAME}){{0,2}})",
+    # Without a form of address, a listed given name and a family name.
+    "full_name": rf"\b(?:{'|'.join(_LISTS)})(?: [A-Z]\.)?(?: {_NAME}){{1,2}}\b",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 _PHONE = re.compile(PATTERNS["phone"])
@@ -171,6 +183,20 @@ def _is_card(text: str) -> bool:
     return sum(digits[::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) % 10
 
 
+def _iban_remainder(text: str) -> int:
+    """What the check digits of a bank account number bring to 1."""
+    code = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97
+
+
+def _next_iban(key: bytes, value: str) -> str:
+    """The next account number of the country, its check digits as valid as these."""
+    if _iban_remainder(value) != 1:
+        return value[:2] + _walk(key, "iban", value[2:], lambda x: _iban_remainder(value[:2] + x) == 1)
+    account = same_format(key, "iban", value[4:])
+    return f"{value[:2]}{98 - _iban_remainder(value[:2] + '00' + account):02}{account}"
+
+
 def _is_address(text: str) -> bool:
     parts = text.split(".")
     return all(p == str(int(p)) and int(p) < 256 for p in parts) and parts[0] not in ("0", "127")
@@ -209,7 +235,9 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     if kind == "secret" and re.fullmatch("[0-9a-f]+", value):
         return same_format(key, "hex", value, HEX)
     if kind == "iban":
-        return value[:2] + same_format(key, kind, value[2:])
+        return _next_iban(key, value)
+    if kind == "ipv6":
+        return same_format(key, kind, value, UPPER_HEX if re.search("[A-F]", value) else HEX)
     if kind == "card":
         return _walk(key, kind, value, _is_card)
     if kind == "ip":
@@ -237,13 +265,15 @@ def _mentions(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, i
 
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with all entities replaced, and how many there were."""
-    if not _HINT.search(text) and not any(title in text for title in TITLES):
+    if not _HINT.search(text) and not any(word in text for word in (*TITLES, *_LISTS)):
         return text, 0
 
     found = []
     for m in _ANY.finditer(text):
         kind = m.lastgroup.removesuffix("_v")
-        found.append((*m.span(f"{kind}_v" if f"{kind}_v" in _ANY.groupindex else kind), kind))
+        span = m.span(f"{kind}_v" if f"{kind}_v" in _ANY.groupindex else kind)
+        if kind != "other":
+            found.append((*span, "person" if kind == "full_name" else kind))
     found = sorted(found + _mentions(text, found))
     out, at = [], 0
     for start, end, kind in found:

@@ -351,6 +351,27 @@ def test_later_mentions_of_a_person():
     assert (done, n) == (want + f"Herr Dr. {weber}, {weber}. Mme était là, était.", 5)
 
 
+def test_persons_without_a_title_and_offices():
+    # All names are made up.
+    done, n = surrogates.replace_entities("Robert Jones called Anna Smith. Jones left, and Anna K. Weber came.", b"test")
+    assert n == 4 and not re.search("Robert|Jones|Anna|Smith|Weber", done)
+    first = re.match(r"(\w+) \w+ called (\w+) ", done)
+    assert [surrogates._LISTS[g][0][0] for g in first.groups()] == ["male", "female"]
+    assert surrogates.replace_entities("Mrs Agnes Smith", b"test")[0].split()[1] in surrogates.GIVEN_NAMES["female", "latin"].split()
+    for text in ("Mr President spoke. President of the club.", "Paul left. The Maria sank in May.", "ISBN 978-3-16-148410-0 costs 12",
+                 "Order no. 2125550100 and invoice #4111111111111111", "at 10:20:30, std::vector and abc::def"):
+        assert surrogates.replace_entities(text, b"test") == (text, 0)
+
+
+def test_addresses_and_accounts_stay_valid():
+    # Made-up or documentation values.
+    text = "From 2001:db8::8a2e:370:7334 and 2001:0DB8:0:0:0:0:0:1 pay DE89 3704 0044 0532 0130 00, not DE88 3704 0044 0532 0130 00"
+    done, n = surrogates.replace_entities(text, b"test")
+    assert n == 4 and not any(v in done for v in ("370:7334", "0DB8", "0532"))
+    valid, other = re.findall(r"DE[\d ]+\d", done)
+    assert surrogates._iban_remainder(valid) == 1 != surrogates._iban_remainder(other) and len(valid) == 27
+
+
 def test_no_name_stays():
     names = [n for listed in surrogates.GIVEN_NAMES.values() for n in listed.split()]
     # Made-up persons in scripts without a list of names.
