@@ -21,6 +21,8 @@ WINDOW = 64
 STATES = 8
 # Labelled texts the network learns from, and windows taken from each, at most.
 TRAINING_TEXTS = 2000
+# Parts of a language that the choice of texts starts with.
+PARTS = 256
 WINDOWS_PER_TEXT = 8
 UNKNOWN = "und"
 
@@ -187,9 +189,12 @@ def fit_language_network(labelled: DataFrame, text: str = "text", language: str
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     # Hashes stand for the texts until the sample is known, so that few texts move.
-    picked = rows.select("lang", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= limit)
+    # The first of each part come before the first of all, so no task sorts a whole language.
+    picked = rows.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        picked = picked.withColumn("turn", turn).where(F.col("turn") <= limit)
     picked = picked.orderBy("turn", "lang").limit(limit).select("lang", "hash")
     sample = rows.join(F.broadcast(picked), ["lang", "hash"]).distinct()  # at most ``limit`` rows picked
     rows = sample.orderBy("hash", "text", "lang").toArrow()
