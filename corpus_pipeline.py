@@ -24,9 +24,9 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
     Texts that are null, have no letter or read like no known language go.
     """
     net = language_id.fit_language_network(docs)
-    marked = docs.withColumn("_found", language_id.identify_language(F.col("text"), net))
-    known = (F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
-    return marked.where(known).select(*docs.columns)
+    marked = docs.select(F.struct("*").alias("doc"), language_id.identify_language(F.col("text"), net).alias("found"))
+    known = (F.col("found.lang") != language_id.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
+    return marked.where(known).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,16 +48,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that hold no item of the benchmark."""
-    held = decontamination.contaminated_documents(docs, queries.table(spark, data_dir, "benchmark"))
-    return docs.join(held.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep documents that hold no item of the benchmark.
+
+    A document without an id is known by its text.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)).alias("key")
+    items = queries.table(spark, data_dir, "benchmark")
+    held = decontamination.contaminated_documents(docs.select(key, "text"), items, id_column="key")
+    keyed = docs.select(F.struct("*").alias("doc"), key)
+    return keyed.join(held.select("key").distinct(), "key", "left_anti").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in all texts; ``n_chars`` follows the new text."""
-    done = docs.withColumn("_done", surrogates.pseudonymize(F.col("text"), queries.surrogate_key(spark)))
-    new = {"text": F.col("_done.text"), "n_chars": F.length("_done.text").cast("long")}
-    return done.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
+    replaced = surrogates.pseudonymize(F.col("text"), queries.surrogate_key(spark))
+    done = docs.select(F.struct("*").alias("doc"), replaced.alias("done"))
+    new = {"text": F.col("done.text"), "n_chars": F.length("done.text").cast("long")}
+    return done.select(*(new[c].alias(c) if c in new else F.col(f"doc.{c}") for c in docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
