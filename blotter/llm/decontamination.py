@@ -5,6 +5,8 @@ it.  So items are partitioned by size, and for each size class the documents
 are read as overlapping windows of about that size, within which an item is a
 large part.  MinHash finds windows that may hold an item; the item's shingles
 are then looked up in the whole document, which decides.
+
+Items too short for a shingle are looked up as whole word sequences.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ CONTAINMENT = 0.8
 # An item held to 80 % by a document shares a quarter of some window of its
 # class; one of a million such windows has none of its minima in common.
 HASHES = 48
+# A single word stands in any text by chance, so items of one word say nothing.
+LEAST_WORDS = 2
 # Items that are searched in one pass over the documents, on average.
 ITEMS_PER_PASS = 10_000
 
@@ -32,10 +36,15 @@ _FILTER_BITS = 16
 
 @dataclass
 class ItemIndex:
-    """Shingle sets of items, and the minima of each size class in order."""
+    """Shingle sets of items, and the minima of each size class in order.
+
+    ``sequences`` has the items shorter than a shingle: per number of words, the
+    hashes of their whole sequences and the items that have them.
+    """
 
     sets: list[np.ndarray]
     by_class: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    sequences: dict[int, dict[int, list[int]]]
 
 
 def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -47,6 +56,18 @@ def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
+def _short_sequences(texts: pa.Array, words: int) -> dict[int, dict[int, list[int]]]:
+    out: dict[int, dict[int, list[int]]] = {}
+    for block in text_blocks(texts):
+        found = find_words(block)
+        hashes = hash_words(block, found)
+        for k in range(LEAST_WORDS, words):
+            runs, bounds = shingles(hashes, found, k)
+            for i in np.flatnonzero(found.counts == k):
+                out.setdefault(k, {}).setdefault(int(runs[bounds[i]]), []).append(block.first + int(i))
+    return out
+
+
 def index_items(texts: pa.Array, words: int = SHINGLE_WORDS) -> ItemIndex:
     """Items of class c have 2**c up to 2**(c+1)-1 distinct shingles."""
     sets = _sets(texts, words)
@@ -61,7 +82,7 @@ def index_items(texts: pa.Array, words: int = SHINGLE_WORDS) -> ItemIndex:
             least = np.array([(sets[i] * a).min() for i in members])
             order = np.argsort(least)
             by_class[c].append((least[order], np.array(members)[order]))
-    return ItemIndex(sets, by_class)
+    return ItemIndex(sets, by_class, _short_sequences(texts, words))
 
 
 def _merge(least: np.ndarray, bounds: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +106,8 @@ def find_items(texts: pa.Array, index: ItemIndex, words: int, containment: float
     leading = {(c, k): _leading_bits(values) for c, minima in index.by_class.items() for k, (values, _) in enumerate(minima)}
     for block in text_blocks(texts):
         found = find_words(block)
-        hashes, bounds = shingles(hash_words(block, found), found, words)
+        word_hashes = hash_words(block, found)
+        hashes, bounds = shingles(word_hashes, found, words)
         candidates = set()
         for k, a in enumerate(_MULTIPLIERS if len(hashes) else []):
             least, cuts, size = hashes * a, bounds, 0
@@ -109,6 +131,12 @@ def find_items(texts: pa.Array, index: ItemIndex, words: int, containment: float
             share = float(np.isin(own, hashes[bounds[i] : bounds[i + 1]]).mean())
             if share >= containment:
                 held[i].append((item, share))
+        for k, items in index.sequences.items():
+            runs, bounds = shingles(word_hashes, found, k)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            where = np.searchsorted(bounds, at, "right") - 1
+            for i, run in sorted({(int(i), int(runs[a])) for i, a in zip(where, at) if found.counts[i] >= k}):
+                held[i] += [(item, 1.0) for item in items[run]]
         out += held
     return out
 
@@ -129,11 +157,14 @@ def contaminated_documents(
     """(document id, item id, containment) of all items that documents hold.
 
     An item is held if the document has at least ``containment`` of the item's
-    distinct ``words``-word shingles (A-Z lower-cased, split at blanks).  Items
-    are searched in passes of about ``ITEMS_PER_PASS``.  Items that are null
-    or shorter than one shingle are never found; a null text holds nothing.
-    Repeated rows and rows with null ids give their own result rows.
+    distinct ``words``-word shingles (A-Z lower-cased, split at blanks).  A
+    shorter item is held if its words stand in the document one after another.
+    Items are searched in passes of about ``ITEMS_PER_PASS``.  Items that are
+    null or have fewer than ``LEAST_WORDS`` words are never found; a null text
+    holds nothing.  Repeated rows and rows with null ids give their own result
+    rows.  If both ids have one name, the item's is called ``item_<name>``.
     """
+    item_name = item_id if item_id != id_column else f"item_{item_id}"
     source = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
     known = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text IS NOT NULL").distinct()
     passes = 1 + known.count() // ITEMS_PER_PASS
@@ -145,8 +176,8 @@ def contaminated_documents(
         ids = docs.sparkSession.createDataFrame(part.select(["id"]).append_column("item", pa.array(range(len(part)), pa.int32())))
         found.append(
             held.select(F.col("_id").alias(id_column), "held.*")
-            .join(F.broadcast(ids.select("item", F.col("id").alias(item_id))), "item")  # the rows of one pass
-            .select(id_column, item_id, "containment")
+            .join(F.broadcast(ids.select("item", F.col("id").alias(item_name))), "item")  # the rows of one pass
+            .select(id_column, item_name, "containment")
         )
     out = found[0]
     for more in found[1:]:

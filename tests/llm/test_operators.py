@@ -228,7 +228,19 @@ def test_contained_items(spark):
     want = {(d, i) for d, t in rows for i, w in items.items()
             if len(w) >= 5 and len(grams(w) & grams(t.split())) >= 0.8 * len(grams(w))}
     got = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(docs, known).collect()}
-    assert got == want and len(want) >= 25
+    want |= {(d, i) for d, t in rows for i, w in items.items() if len(w) < 5 and f" {' '.join(w)} " in f" {t} "}
+    assert got == want and len(want) >= 30
+
+
+def test_items_shorter_than_a_shingle(spark):
+    docs = spark.createDataFrame(
+        [(1, "Well, TWO\tplus two it is"), (2, "two plus"), (3, "plus two two plus"), (4, None), (5, "two plus two"), (6, "two")],
+        "id long, text string",
+    )
+    items = spark.createDataFrame([(7, "two plus two"), (8, "two plus two"), (9, "two"), (10, "two plus"), (11, "")], "id long, text string")
+    found = decontamination.contaminated_documents(docs, items, id_column="id", item_id="id")
+    got = sorted((r.id, r.item_id, r.containment) for r in found.collect())
+    assert got == [(1, 7, 1.0), (1, 8, 1.0), (1, 10, 1.0), (2, 10, 1.0), (3, 10, 1.0), (5, 7, 1.0), (5, 8, 1.0), (5, 10, 1.0)]
 
 
 def test_resampling_prefers_the_target(spark):
