@@ -55,7 +55,10 @@ class FittedClustering:
 
     @classmethod
     def fit(cls, algorithm: str, k: int, seed: int, train: DataFrame) -> "FittedClustering":
-        model = make_clusterer(algorithm, k, seed).fit(train)
+        return cls.of_model(algorithm, k, make_clusterer(algorithm, k, seed).fit(train))
+
+    @classmethod
+    def of_model(cls, algorithm: str, k: int, model: object) -> "FittedClustering":
         raw = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         ranked = sorted(range(len(raw)), key=lambda i: (raw[i][0], raw[i][1]))
         order = [0] * len(raw)

@@ -15,7 +15,8 @@ cannot change the result.
   the current incidents from a narrow log of versions, so a later version that moves an incident between groups corrects the counts,
   and a report years late updates the day it belongs to.
 * ``streaming_type_predictions`` and ``streaming_cluster_assignment`` score
-  arriving versions with models fitted on the stored table.
+  arriving versions with models fitted on the stored table.  A stream fits its
+  model when it first starts and keeps it, so all its scores are comparable.
 
 The jobs run with an available-now trigger: they process everything that
 has landed, in bounded micro-batches, and stop.
@@ -25,6 +26,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,16 +201,35 @@ def _scored_sink(stream: DataFrame, state_dir: str) -> None:
     query.awaitTermination()
 
 
+def kept_model(spark: SparkSession, state_dir: str, fit: Callable[[], object], load: Callable[[str], object]) -> object:
+    """The model that a stream scores with: fitted and saved at its first start, then loaded.
+
+    A model counts once it is listed in ``<state>/fitted``, after it was saved
+    whole.  To score with a new model, give the stream a new state folder.
+    """
+    runs = store.list_runs(spark, f"{state_dir}/fitted")
+    if runs:
+        return load(f"{state_dir}/models/{runs[0]}")
+    model, run = fit(), store.new_run_id()
+    model.save(f"{state_dir}/models/{run}")
+    store.write_run(spark.range(1), f"{state_dir}/fitted", run)
+    return model
+
+
 def streaming_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the type of each arriving complete report version.
 
     The classifier (multinomial logistic regression) is fitted on the train
-    split of the stored table's model rows, then applied to the stream; the
-    predictions land exactly once in a Parquet sink.
+    split of the stored table's model rows when the stream first starts, then
+    applied to the stream; the predictions land exactly once in a Parquet sink.
     """
     state = _state_dir(spark, "stream_type_predictions", data_dir)
-    with SplitRows(model_rows(spark, data_dir)) as split:
-        model = fit_type_classifier(split.train, "logistic_regression")
+
+    def fit() -> PipelineModel:
+        with SplitRows(model_rows(spark, data_dir)) as split:
+            return fit_type_classifier(split.train, "logistic_regression")
+
+    model = kept_model(spark, state, fit, PipelineModel.load)
     versions = version_stream(spark, data_dir).where(in_report())
     rows = as_text(complete_rows(derive_features(versions)).select(
         "id", "updated_on", *[c for c in model.stages[0].getInputCols()], LABEL
@@ -222,8 +244,12 @@ def streaming_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each arriving usable location to the nearest k-means centre."""
     state = _state_dir(spark, "stream_cluster_assignment", data_dir)
-    with SplitPoints(geo_rows(spark, data_dir)) as split:
-        fitted = FittedClustering.fit(KMEANS, DEFAULT_K, CLUSTER_SEED, split.train)
+
+    def fit() -> KMeansModel:
+        with SplitPoints(geo_rows(spark, data_dir)) as split:
+            return FittedClustering.fit(KMEANS, DEFAULT_K, CLUSTER_SEED, split.train).model
+
+    fitted = FittedClustering.of_model(KMEANS, DEFAULT_K, kept_model(spark, state, fit, KMeansModel.load))
     versions = version_stream(spark, data_dir).where(in_geo())
     assigned = fitted.assign(with_point_vector(versions)).select(
         "id", "updated_on", "x_coordinate", "y_coordinate", "cluster", "center_x", "center_y"

@@ -40,6 +40,20 @@ def test_scored_streams(spark, folder):
     assert streams.streaming_type_predictions(spark, folder).count() > 0
 
 
+def test_later_files_are_scored_with_the_first_model(spark, tmp_path):
+    versions = crime_reports(spark, os.path.join(DATA_ROOT, "sf0.001"))
+    out = str(tmp_path / "crime_reports.parquet")
+    for half in (0, 1):
+        versions.where(f"id % 2 = {half}").coalesce(1).write.mode("append").parquet(out)
+        scored = streams.streaming_cluster_assignment(spark, str(tmp_path))
+        types = streams.streaming_type_predictions(spark, str(tmp_path)).count()
+        if half == 0:
+            first = types
+    assert scored.count() == versions.where(streams.in_geo()).count() and types > first > 0
+    centers = scored.select("cluster", "center_x", "center_y").distinct()
+    assert centers.count() == centers.select("cluster").distinct().count() == streams.DEFAULT_K
+
+
 def test_clustering_reports_follow_replaced_input(spark, folder, tmp_path):
     before = clustering.cluster_sizes(spark, folder).agg(F.sum("test_rows")).first()[0]
     half = str(tmp_path)
