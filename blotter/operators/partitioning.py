@@ -1,7 +1,8 @@
-"""Partition counts for CPU-heavy work on file scans.
+"""Partition counts for CPU-heavy work on few bytes.
 
-A scan of a few files yields few partitions, which leaves CPU-heavy row work
-(parsing text lines with regular expressions) on a handful of cores.
+A scan of a few files yields few partitions, and small shuffles are merged into
+few, which leaves CPU-heavy work (parsing text lines with regular expressions,
+simulations per group) on a handful of cores.
 """
 
 from __future__ import annotations
@@ -9,6 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` dealt evenly over the session's number of shuffle partitions."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt over the session's number of shuffle partitions: evenly, or by keys."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
