@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; a local run without one gets a new folder."""
+    """The session's ``spark.checkpoint.dir``; a local run without one gets a new folder.
+
+    On a cluster the setting is needed, since executors don't share local folders.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
         folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
