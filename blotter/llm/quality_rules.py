@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 BLANK = r"[\x20\x09-\x0D]"
 # Rows on which the rules' cost and selectivity are measured.
 SAMPLE_ROWS = 2000
+TIMED_RUNS = 3
+# What comparing finished measures takes on the sample.
+COMPARISON_SECONDS = 1e-3
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -120,26 +123,49 @@ class _Measures(Mapping):
         return len(METRICS)
 
 
+class _Needed(dict):
+    """Holds the measures that were asked of it."""
+
+    def __missing__(self, name: str) -> Column:
+        self[name] = METRICS[name](F.lit(""))
+        return self[name]
+
+
+def needed_measures(rule: Rule) -> set[str]:
+    """Names of the measures that a rule looks at."""
+    asked = _Needed()
+    rule.fails(asked)
+    return set(asked)
+
+
 def order_rules(
-    docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS,
+    ready: tuple[str, ...] = (),
 ) -> list[Rule]:
-    """Rules by rejected share per second on a sample, best first."""
+    """Rules by rejected share per second on a sample, best first.
+
+    A rule costs what its measures take to compute, without those that are
+    ``ready`` as columns, and a comparison.  Of equal rules the earlier one leads.
+    """
     # Taken from the first partitions only: a limit inside a job would read some rows of each.
     rows = docs.select(F.col(text).alias("text")).take(sample_rows)
     sample = docs.sparkSession.createDataFrame(rows, "text string")
-    measures = _Measures(F.col("text"), {})
 
-    def measure(fails: Column) -> tuple[float, int]:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(fails)).first()[0]
-        return time.perf_counter() - began, rejected
-
-    measure(F.col("text").isNull())
-    idle, _ = measure(F.col("text").isNull())
-    rate = {}
-    for rule in rules:
-        seconds, rejected = measure(rule.fails(measures))
-        rate[rule.name] = rejected / max(seconds - idle, 1e-3)
+    def seconds(value: Column) -> float:
+        """The fastest of a few runs: the first ones also compile the expression."""
+        times = []
+        for _ in range(TIMED_RUNS):
+            began = time.perf_counter()
+            sample.agg(F.sum(value)).first()
+            times.append(time.perf_counter() - began)
+        return min(times)
+
+    measures = _Measures(F.col("text"), {})
+    rejected = sample.agg(*[F.count_if(rule.fails(measures)).alias(rule.name) for rule in rules]).first()
+    needed = {rule.name: needed_measures(rule) - set(ready) for rule in rules}
+    idle = seconds(F.length("text"))
+    cost = {name: max(seconds(measures[name]) - idle, 0.0) for name in sorted(set().union(*needed.values()))}
+    rate = {rule.name: rejected[rule.name] / (COMPARISON_SECONDS + sum(cost[m] for m in needed[rule.name])) for rule in rules}
     return sorted(rules, key=lambda r: -rate[r.name])
 
 
@@ -168,7 +194,7 @@ def quality_report(
     Every row of ``docs`` gives one row, also rows with a null id or repeated
     ones; a null or empty text has zero of everything and is too short.
     """
-    ordered = order_rules(docs, text, rules)
+    ordered = order_rules(docs, text, rules, ready=metrics)
     source = docs.select(F.col(id_column), F.col(text).alias("_text"))
     measured = source.select("*", *(METRICS[m](F.col("_text")).alias(m) for m in metrics))
     kept = broken_rule(F.col("_text"), ordered, {m: F.col(m) for m in metrics}).isNull()

@@ -128,6 +128,19 @@ def test_rule_order_never_changes_the_verdict(docs):
     assert verdicts[0] == verdicts[1]
 
 
+def test_rules_on_finished_measures_are_ordered_by_what_they_reject(spark):
+    # Made-up texts: 30 too short, 20 of one repeated phrase, 40 as they should be.
+    rng = random.Random(3)
+    texts = ["too short"] * 30 + ["again and " * 60] * 20 + [" ".join(words(rng, 300)) for _ in range(40)]
+    texts = spark.createDataFrame([(t,) for t in texts], "text string")
+    rules = {r.name: r for r in quality_rules.RULES}
+    assert quality_rules.needed_measures(rules["repetitive"]) == {"n_repeat_words", "n_words"}
+    some = (rules["symbols"], rules["repetitive"], rules["too_short"])
+    for _ in range(3):
+        ordered = quality_rules.order_rules(texts, rules=some, ready=("n_words", "n_symbols", "n_repeat_words"))
+        assert [r.name for r in ordered] == ["too_short", "repetitive", "symbols"]
+
+
 def test_archives_round_trip_over_small_splits(spark):
     rng = random.Random(1)
     noise = lambda n: "".join(chr(rng.randrange(32, 900)) for _ in range(n))
