@@ -208,6 +208,13 @@ def test_near_duplicate_groups(docs, k):
     assert got[None].kept
 
 
+def test_few_texts_are_moved_in_vain(spark):
+    rows = spark.range(50_000).select("id", F.col("id").cast("string").alias("text"))
+    found = {r.id for r in near_duplicates._likely_among(rows, rows.where("id % 10 = 0").select("id")).collect()}
+    assert found >= set(range(0, 50_000, 10))
+    assert len(found) < 5_100
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
