@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.timeparse import epoch_seconds, parse_export_time
@@ -21,25 +21,32 @@ APART_SECONDS = 3600
 def likely_repeats(rows: DataFrame) -> DataFrame:
     """Pairs (id_a, id_b, differs) of rows with unique ``id``, ``seconds`` and the compared columns.
 
-    Each row is filed once per column, under its other four and its hour, so
-    only rows that agree in four columns ever meet.  Pairs that agree in all
-    five are taken from the first of these files alone.
+    Each row is filed once per column, under its other four, so only rows that
+    agree in four columns ever meet, and there only those within the hour that
+    follows each.  Values are compared by 64-bit hashes, which keeps the files
+    small.  Pairs that agree in all five are taken from the first of these files
+    alone.
     """
     text = {c: F.regexp_replace(F.lower(F.col(c).cast("string")), " ", "") for c in COMPARED}
     text["iucr"] = F.regexp_replace(text["iucr"], "^0+", "")
-    values = rows.select("id", "seconds", *[t.alias(c) for c, t in text.items()])
+    values = rows.select("id", "seconds", *[F.when(t.isNotNull(), F.xxhash64(t)).alias(c) for c, t in text.items()])
+    rest = {c: [o for o in COMPARED if o != c] for c in COMPARED}
     files = F.array(*[
-        F.struct(F.lit(c).alias("differs"), F.array(*[o for o in COMPARED if o != c]).alias("equal"), F.col(c).alias("other")) for c in COMPARED
+        F.struct(
+            F.lit(i).cast("byte").alias("file"), F.col(c).alias("other"),
+            F.when(F.forall(F.array(*rest[c]), lambda v: v.isNotNull()), F.xxhash64(*rest[c])).alias("equal"),
+        )
+        for i, c in enumerate(COMPARED)
     ])
-    filed = values.select("id", "seconds", F.explode(files).alias("f")).select("id", "seconds", "f.*")
-    filed = filed.where(F.forall("equal", lambda v: v.isNotNull())).withColumn("hour", F.floor(F.col("seconds") / APART_SECONDS))
-    side = lambda x: [F.struct("seconds", "id").alias(x), F.col("other").alias(f"other_{x}"), "differs", "equal"]
-    earlier = filed.select(*side("a"), F.explode(F.array("hour", F.col("hour") + 1)).alias("hour"))
-    met = earlier.join(filed.select(*side("b"), "hour"), ["differs", "equal", "hour"]).where("a < b")
-    met = met.where(F.col("b.seconds") - F.col("a.seconds") <= APART_SECONDS)
-    same = F.coalesce(F.col("other_a") == F.col("other_b"), F.lit(False))
-    return met.where(~same | (F.col("differs") == COMPARED[0])).select(
-        F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"), F.when(~same, F.col("differs")).alias("differs")
+    filed = values.select("id", "seconds", F.explode(files).alias("f")).select("id", "seconds", "f.*").where("equal IS NOT NULL")
+    next_hour = Window.partitionBy("file", "equal").orderBy("seconds").rangeBetween(0, APART_SECONDS)
+    one = F.struct("seconds", "id", "other")
+    near = filed.select("file", one.alias("a"), F.collect_list(one).over(next_hour).alias("near")).where(F.size("near") > 1)
+    met = near.select("file", "a", F.explode("near").alias("b")).where(F.struct("a.seconds", "a.id") < F.struct("b.seconds", "b.id"))
+    same = F.coalesce(F.col("a.other") == F.col("b.other"), F.lit(False))
+    differs = F.element_at(F.array(*map(F.lit, COMPARED)), F.col("file") + 1)
+    return met.where(~same | (F.col("file") == 0)).select(
+        F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"), F.when(~same, differs).alias("differs")
     )
 
 
