@@ -148,13 +148,13 @@ class VersionLog:
         latest = latest_versions(batch.select(*self.columns), self.columns, self.key, self.version)
         return store.write_run(latest, self.path, f"e{epoch:012d}-{store.new_run_id()}")
 
-    def of_epoch(self, epoch: int, schema) -> DataFrame:
-        """The versions that ``epoch`` appended."""
-        return self.spark.read.schema(schema).parquet(f"{self.path}/run_id={self._epoch_runs()[epoch]}")
+    def last_epoch(self) -> int | None:
+        """The newest epoch in the log; None while it is empty."""
+        return max(self._epoch_runs(), default=None)
 
-    def current(self, schema, before: int | None = None) -> DataFrame | None:
-        """Latest version per id over every committed run, or those before an epoch."""
-        runs = sorted(run for e, run in self._epoch_runs().items() if before is None or e < before)
+    def current(self, schema) -> DataFrame | None:
+        """Latest version per id over every committed run."""
+        runs = sorted(self._epoch_runs().values())
         if not runs:
             return None
         paths = [f"{self.path}/run_id={r}" for r in runs]

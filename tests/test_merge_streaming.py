@@ -100,3 +100,15 @@ def test_version_log_replay_and_order(spark, scratch_dir):
     assert log.append(frame(spark, FIRST), 1) is not None
     assert log.append(frame(spark, FIRST), 1) is None  # a replayed epoch writes nothing
     assert as_dict(log.current(CRIME_REPORTS_SCHEMA)) == want
+
+
+def test_many_batches_are_counted_in_one_pass(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    for i in range(6):  # more files than one batch takes
+        moved = version(1, f"01/{i + 3:02d}/2004 08:00:00 AM", ["THEFT", "BATTERY"][i % 2])
+        land(spark, landing, f"crime_reports_{i}.parquet", [moved, version(10 + i, "01/03/2004 08:00:00 AM", "ROBBERY")])
+    count = lambda: maintain_counts(spark, landing, f"{scratch_dir}/counts", {"primary_type": F.col("primary_type")}, in_report())
+    for _ in range(2):  # the second call finds nothing new
+        assert {r["primary_type"]: r["incidents"] for r in count().collect()} == {"BATTERY": 1, "ROBBERY": 6}
+    assert spark.read.parquet(f"{scratch_dir}/counts/versions").select("run_id").distinct().count() == 2
+    assert spark.read.parquet(f"{scratch_dir}/counts/totals").select("run_id").distinct().count() == 1
