@@ -6,8 +6,9 @@ the score is how much better its own rate explains what was found.  Chance is
 measured by shuffling the days among all incidents and scanning again.
 
 Tiles of the city are scanned side by side, each with the places around it.
-The shuffled days are first dealt to tiles and then, within a tile, to places,
+The shuffled days are first dealt to tiles and then, within a tile, to incidents,
 from a seed of the tile: neighbours that look at a tile see the same shuffle.
+Only the incidents that get a day of the last weeks are drawn and counted.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ WEEKS = 8
 YEAR_DAYS = 364
 # Probabilities are then off by 0.016 (one standard error) at most.
 SHUFFLES = 1000
-SHUFFLES_AT_ONCE = 250
+# Incidents whose circles are looked up together, to bound memory.
+COUNTED_AT_ONCE = 20_000
 # Scores that differ less are ties.
 DECIMALS = 9
 
@@ -121,24 +123,39 @@ def surging_circles(incidents: DataFrame, source: str) -> DataFrame:
         columns = ["run", "x", "y", "radius", "weeks", "incidents", "expected", "score"]
         if not len(centres):
             return pd.DataFrame([], columns=columns)
-        square = (centres[:, :1] - near.x.to_numpy()) ** 2 + (centres[:, 1:] - near.y.to_numpy()) ** 2
-        inside = (square[:, None] <= RADII[:, None] ** 2.0).reshape(-1, len(near)).astype(float)
         counts = near[COUNTS].to_numpy()
-        expected = np.outer(inside @ counts.sum(axis=1), recent) / total
-        found = inside @ counts[:, :WEEKS].cumsum(axis=1)
-        tables = [t.reshape(len(centres), len(RADII), WEEKS) for t in (found, expected, surge_scores(found, expected, total))]
-        rows = [row for (x, y), *one in zip(centres, *tables) for row in _best_circles(x, y, *one)]
-
-        homes = near.groupby(["home_x", "home_y"]).indices
+        sizes = counts.sum(axis=1)
+        # Where an incident counts, for each place and centre: the smallest circle that holds it, or none.
+        slots = np.empty((len(near), len(centres)), np.int32)
+        year = np.empty((len(centres), len(RADII)))
+        for i, (x, y) in enumerate(centres):
+            circle = np.searchsorted(RADII**2.0, (near.x.to_numpy() - x) ** 2 + (near.y.to_numpy() - y) ** 2)
+            slots[:, i] = (i * (len(RADII) + 1) + circle) * WEEKS
+            year[i] = np.bincount(circle, sizes, len(RADII) + 1)[:-1].cumsum()
+        expected = year[:, :, None] * recent / total
+
+        def count(at: np.ndarray, week: np.ndarray) -> np.ndarray:
+            """Incidents at these places and weeks by centre, radius and number of weeks."""
+            found = np.zeros(len(centres) * (len(RADII) + 1) * WEEKS, np.int64)
+            for start in range(0, len(at), COUNTED_AT_ONCE):
+                part = slice(start, start + COUNTED_AT_ONCE)
+                found += np.bincount((slots[at[part]] + week[part, None]).ravel(), minlength=len(found))
+            return found.reshape(len(centres), -1, WEEKS)[:, :-1].cumsum(axis=1).cumsum(axis=2)
+
+        at, week = np.nonzero(counts[:, :WEEKS])
+        times = counts[at, week]
+        found = count(np.repeat(at, times), np.repeat(week, times))
+        scores = surge_scores(found, expected, total)
+        rows = [row for (x, y), *one in zip(centres, found, expected, scores) for row in _best_circles(x, y, *one)]
+
+        homes = {home: np.repeat(at, sizes[at]) for home, at in near.groupby(["home_x", "home_y"]).indices.items()}
         rngs = {home: np.random.default_rng([int(i) % 2**32 for i in home]) for home in homes}
-        for start in range(0, SHUFFLES, SHUFFLES_AT_ONCE):
-            shuffled = np.zeros((len(near), SHUFFLES_AT_ONCE, WEEKS))
-            for home, at in homes.items():
-                share = shares[home][start : start + SHUFFLES_AT_ONCE]
-                shuffled[at] = deal_weeks(counts[at].sum(axis=1), share, rngs[home])[:, :, :WEEKS].cumsum(axis=2)
-            found = (inside @ shuffled.reshape(len(near), -1)).reshape(-1, SHUFFLES_AT_ONCE, WEEKS)
-            best = surge_scores(found, expected[:, None], total).max(axis=(0, 2))
-            rows += [(start + i + 1, None, None, None, None, None, None, score) for i, score in enumerate(best)]
+        for run in range(SHUFFLES):
+            dealt = [shares[home][run, :WEEKS] for home in homes]
+            at = [own[rngs[home].choice(len(own), share.sum(), replace=False)] for (home, own), share in zip(homes.items(), dealt)]
+            week = [np.repeat(np.arange(WEEKS), share) for share in dealt]
+            best = surge_scores(count(np.concatenate(at), np.concatenate(week)), expected, total).max()
+            rows.append((run + 1, None, None, None, None, None, None, best))
         return pd.DataFrame(rows, columns=columns).astype({"radius": "Int32", "weeks": "Int32", "incidents": "Int64"})
 
     around = lambda c: F.explode(F.array(*[F.col(f"home_{c}") + d for d in (-1, 0, 1)])).alias(f"tile_{c}")

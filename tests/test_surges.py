@@ -2,8 +2,10 @@
 
 import datetime
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from blotter.plans.surges import deal_weeks, emerging_hot_spots, surging_circles
@@ -69,6 +71,16 @@ def test_circles_equal_a_scan_of_all(spark, scratch_dir, surge):
         assert abs(row.p_value - np.mean([b >= row.score for b in best])) < 0.2
 
 
+def test_work_follows_late_incidents_not_places(spark, scratch_dir):
+    rng = np.random.default_rng(3)
+    points = rng.uniform(0, 10_000, (60_000, 2))  # made up: no two incidents at one place
+    ages = np.where(np.arange(60_000) < 600, rng.integers(0, 56, 60_000), rng.integers(56, 364, 60_000))
+    frame = pd.DataFrame({"x": points[:, 0], "y": points[:, 1], "day": [LAST - datetime.timedelta(days=int(a)) for a in ages]})
+    start = time.monotonic()
+    assert surging_circles(spark.createDataFrame(frame, "x double, y double, day date"), scratch_dir).count()
+    assert time.monotonic() - start < 60
+
+
 def test_weeks_are_dealt_whole():
     weeks = np.tile([3, 0, 5, 12], (400, 1))
     dealt = deal_weeks(np.array([4, 0, 1, 15]), weeks, np.random.default_rng(2))
