@@ -56,3 +56,20 @@ def test_incidents_equal_comparing_all(spark, folder):
     rows = finite_points(geo_rows(spark, data_dir)).select("id", "x_coordinate", "y_coordinate").collect()
     got = {r.id: (r.cluster, r.dense) for r in density.density_clusters(spark, data_dir).collect()}
     assert got == compare_all([tuple(r) for r in rows]) and got
+
+
+def test_cell_sums_settle_most_places(spark):
+    rng = random.Random(6)  # made-up places: an even area and one that is near the limit
+    places = [(rng.uniform(0, 20_000), rng.uniform(0, 20_000)) for _ in range(1500)]
+    places += [(rng.uniform(5000, 6500), rng.uniform(5000, 6500)) for _ in range(40)]
+    spots = spark.createDataFrame([(x, y, 1 + i % 3) for i, (x, y) in enumerate(places)], "x double, y double, n long")
+    near = {(r.x, r.y): r.near for r in density._count_near(spots.where("x < 6000"), spots).collect()}
+    square = lambda a, b: (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2
+    assert near == {p: sum(1 + i % 3 for i, q in enumerate(places) if square(p, q) <= 250_000) for p in places if p[0] < 6000}
+    around = density._cells_around(spark.createDataFrame([(3, -4)], "small_x int, small_y int")).collect()
+    bounds = {(r.to_x, r.to_y): (r.closest, r.furthest) for r in around}
+    for _ in range(2000):
+        p, q = ((rng.uniform(297, 396), rng.uniform(-396, -297)), (rng.uniform(-300, 1000), rng.uniform(-1000, 300)))
+        if square(p, q) <= 250_000:
+            low, high = bounds[q[0] // 99, q[1] // 99]
+            assert low <= square(p, q) <= high
