@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_SETTING = "blotter.output.dir"
 # Version of the stored layouts; state written by a layout that a later
 # release changes is then never read back by it.
-LAYOUT_VERSION = "layout=4"
+LAYOUT_VERSION = "layout=5"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
