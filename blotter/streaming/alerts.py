@@ -30,8 +30,9 @@ def find_alerts(daily: DataFrame) -> DataFrame:
     followed by a full span; a beat without a number gets no alerts.
     """
     first, last = daily.agg(F.min("day"), F.max("day")).first()
-    # Only days up to a week after an incident can have an alert.
-    days = daily.where("beat IS NOT NULL").select(
+    # Only days up to a week after an incident can have an alert.  A beat's days are
+    # brought together before they are repeated, so that they are moved once.
+    days = daily.where("beat IS NOT NULL").repartition("beat").select(
         "beat", F.explode(F.sequence(F.lit(0), F.lit(RECENT_DAYS - 1))).alias("later"), "day", "incidents"
     )
     days = days.groupBy("beat", F.date_add("day", F.col("later")).alias("day")).agg(
@@ -50,8 +51,7 @@ def find_alerts(daily: DataFrame) -> DataFrame:
 def alerts_from_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
     """Take in what has landed since the last call and return the alerts that now stand."""
     day = F.to_date(parse_export_time("date"))
-    counts = maintain_counts(spark, source_dir, state_dir, {"beat": F.col("beat"), "day": day}, day.isNotNull())
-    return find_alerts(counts.select(F.col("beat").cast("int").alias("beat"), F.col("day").cast("date").alias("day"), "incidents"))
+    return find_alerts(maintain_counts(spark, source_dir, state_dir, {"beat": F.col("beat"), "day": day}, day.isNotNull()))
 
 
 def beat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime
 import random
 
 from blotter.operators.nearest import nearest_values
-from blotter.streaming.alerts import alerts_from_stream
+from blotter.streaming.alerts import alerts_from_stream, find_alerts
 from test_merge_streaming import land, version
 
 DATE, BEAT = 2, 10  # places in a made-up version
@@ -32,6 +32,11 @@ def test_alerts_are_raised_and_withdrawn(spark, scratch_dir):
     assert alerts() == {}
 
 
+def test_days_of_a_beat_are_moved_once(spark):
+    daily = spark.createDataFrame([(111, datetime.date(2004, 1, 1), 3)], "beat int, day date, incidents long")
+    assert find_alerts(daily)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_nearest_value_with_ties_and_far_points(spark):
     rng = random.Random(3)
     spot = lambda: (float(rng.randrange(0, 9000, 100)), float(rng.randrange(0, 9000, 100)))
