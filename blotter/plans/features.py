@@ -49,8 +49,12 @@ def derive_features(rows: DataFrame) -> DataFrame:
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
-    """Rows with a parsed time and every feature and the label present."""
-    return rows.where(F.col("occurred_at").isNotNull() & all_present(*FEATURES, LABEL))
+    """Rows with a parsed time and every feature and the label present.
+
+    A parsed time has all its calendar features, so they are not asked for: the
+    optimizer would parse the time's text anew for each of them.
+    """
+    return rows.where(F.col("occurred_at").isNotNull() & all_present(*_RAW_FEATURES, LABEL))
 
 
 def report_features(spark: SparkSession, data_dir: str) -> DataFrame:
