@@ -1,9 +1,24 @@
 """What the classifiers' preparation costs: each step once, whatever the number of models."""
 
+from blotter.plans import classifiers
 from blotter.plans.features import model_rows
+from pyspark.sql import functions as F
 
 
 def test_incident_times_are_not_parsed_for_each_feature(spark, small_dir):
     plan = model_rows(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # Once each for the version, the filter and the feature.
     assert plan.count("RLIKE") <= 3
+
+
+def test_rows_are_indexed_once_for_all_models(spark, small_dir, monkeypatch):
+    fits, indexer = [], classifiers.label_indexer
+    monkeypatch.setattr(classifiers, "label_indexer", lambda: fits.append(1) or indexer())
+    with classifiers.SplitRows(model_rows(spark, small_dir)) as split:
+        models = classifiers._fit_all(split.train, [("naive_bayes", classifiers.FEATURES), ("naive_bayes", ["beat", "fbi_code"])])
+        assert len(fits) == 1
+        unseen = split.test.limit(1).withColumn("beat", F.lit("no such beat"))
+        for model, n in zip(models, (13, 2)):
+            row = model.transform(unseen).first()
+            beats = split.train.select("beat").distinct().count()
+            assert row.features.size == n and row.beat_index == beats and row.predicted_type
