@@ -71,7 +71,8 @@ def _count_near(points: DataFrame, spots: DataFrame) -> DataFrame:
     steps = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     around = points.select("at_x", "at_y").distinct().withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
     around = around.select(F.col("at_x").alias("to_x"), F.col("at_y").alias("to_y"), (F.col("at_x") + F.col("dx")).alias("in_x"), (F.col("at_y") + F.col("dy")).alias("in_y"))
-    spots = spots.select("x", "y", "n", own["at_x"].alias("in_x"), own["at_y"].alias("in_y")).join(around, ["in_x", "in_y"])
+    # Columns of their own keep the two sides apart where the points are a part of the spots.
+    spots = spots.select(*[F.col(c).alias(c) for c in ("x", "y", "n")], own["at_x"].alias("in_x"), own["at_y"].alias("in_y")).join(around, ["in_x", "in_y"])
 
     def count(points: pd.DataFrame, spots: pd.DataFrame) -> pd.DataFrame:
         x, y, n = (spots[c].to_numpy(float) for c in ("x", "y", "n"))
